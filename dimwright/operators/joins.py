@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
 
-    Counts ``df`` once (cheap for written dimension tables, whose Parquet
-    footers hold row counts).  Above the limit the side is left as it is and
-    Spark plans a shuffled join, which adaptive execution can still split
-    when one key is hot.
+    ``rows`` is the row count when the caller already knows it; otherwise
+    ``df`` is counted once (cheap for written tables, whose Parquet footers
+    hold row counts).  Above the limit the side is left as it is and Spark
+    plans a shuffled join, which adaptive execution can still split when
+    one key is hot.
     """
-    n = df.count()
+    n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= limit else df
 
 
@@ -32,6 +33,7 @@ def lookup_key(
     pairs: Sequence[tuple[str, str]],
     null_safe: bool = False,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Attach ``dim[key]`` to each row of ``df`` whose natural key matches.
 
@@ -45,6 +47,7 @@ def lookup_key(
     side = broadcast_if_small(
         dim.select(F.col(key), *[F.col(rc).alias(f"_dw_{rc}") for _, rc in pairs]),
         broadcast_limit,
+        dim_rows,
     )
     cond: Column | None = None
     for lc, rc in renamed:

@@ -13,44 +13,63 @@ spread out:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimwright.session import materialize
 
-_PART = "_dw_part"
-_LOCAL = "_dw_local"
+PART = "_dw_part"
+POS = "_dw_pos"
+_FIRST = "_dw_first"
 _OFFSET = "_dw_offset"
 
 
-def with_dense_ids(df: DataFrame, name: str, stable: bool = False) -> DataFrame:
-    """Add column ``name`` holding distinct integers 1..n, n = row count.
+def positioned(df: DataFrame, group_by: Sequence[str | Column] = (), label: str = "ids") -> DataFrame:
+    """Write ``df`` once with each row's write partition and position in it.
 
-    Which row gets which id is unspecified.  The input is first written under
-    the checkpoint directory unless ``stable`` says it already has a fixed
-    partitioning (for example a filtered read of written files), so the
-    counting pass and the numbering pass see the same rows in the same order.
-    The table of per-partition offsets has one row per partition, which bounds
-    its broadcast.
+    Rows are first sorted within their partition by ``group_by`` (a local
+    sort, no shuffle), so rows sharing those values sit next to each other.
+    The two columns, ``_dw_part`` and ``_dw_pos``, are stored in the files:
+    ids derived from them do not depend on how the files are later split
+    into read partitions.
     """
-    base = df if stable else materialize(df, "ids")
-    tagged = base.select(
-        "*",
-        F.spark_partition_id().alias(_PART),
-        F.monotonically_increasing_id().alias(_LOCAL),
-    ).withColumn(_LOCAL, F.col(_LOCAL) - F.shiftleft(F.col(_PART).cast("long"), 33))
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        _PART,
-        (F.sum("_n").over(Window.orderBy(_PART)) - F.col("_n")).alias(_OFFSET),
+    ordered = df.sortWithinPartitions(*group_by) if group_by else df
+    tagged = ordered.select("*", F.spark_partition_id().alias(PART), F.monotonically_increasing_id().alias(POS))
+    return materialize(tagged.withColumn(POS, F.col(POS) - F.shiftleft(F.col(PART).cast("long"), 33)), label)
+
+
+def dense_ids(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of a :func:`positioned` table 1..n (per value of ``by``).
+
+    ``df`` may be a filtered read, provided the rows it keeps of each write
+    partition (and ``by`` value) are contiguous there, as :func:`positioned`
+    arranges when sorting by the filter or group key.  One aggregate gives,
+    per write partition, the row count and first position; a running sum
+    over that small table (one row per partition and ``by`` value, which
+    bounds its broadcast) gives each partition's offset.
+    """
+    keys = list(by)
+    stats = df.groupBy(*keys, PART).agg(F.count(F.lit(1)).alias("_n"), F.min(POS).alias(_FIRST))
+    offsets = stats.select(
+        *keys,
+        PART,
+        _FIRST,
+        (F.sum("_n").over(Window.partitionBy(*keys).orderBy(PART)) - F.col("_n")).alias(_OFFSET),
     )
     return (
-        tagged.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) + 1).cast("long"))
-        .drop(_PART, _LOCAL, _OFFSET)
+        df.join(F.broadcast(offsets), [*keys, PART])
+        .withColumn(name, (F.col(_OFFSET) + F.col(POS) - F.col(_FIRST) + 1).cast("long"))
+        .drop(PART, POS, _FIRST, _OFFSET)
     )
 
 
+def with_dense_ids(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name`` holding distinct integers 1..n (per value of ``by``); assignment unspecified."""
+    return dense_ids(positioned(df, by), name, by)
+
+
 def rank_by(
     df: DataFrame,
     column: str,

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.columns import all_present
 from dimwright.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, lookup_key
-from dimwright.operators.keys import with_dense_ids
+from dimwright.operators.keys import dense_ids, positioned, with_dense_ids
 from dimwright.sources.tables import ATTRIBUTE_COLUMNS, STAGING_COLUMNS
 
 
@@ -133,24 +133,38 @@ def staging_rule_columns() -> dict[str, F.Column]:
     return rules
 
 
+def rule_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row: for each load rule, the rows breaking it.
+
+    With ``weight``, each row counts as that many rows (for distinct rows
+    carrying their number of copies).
+    """
+    rules = staging_rule_columns()
+    if weight is None:
+        aggs = [F.count_if(cond).alias(name) for name, cond in rules.items()]
+    else:
+        aggs = [F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).alias(name) for name, cond in rules.items()]
+    return df.agg(*aggs)
+
+
 def staging_violations(staging: DataFrame) -> DataFrame:
     """One row per broken rule: rule and violations (rows breaking it, repeats counted)."""
-    rules = staging_rule_columns()
-    counts = staging.agg(*[F.count_if(cond).alias(name) for name, cond in rules.items()])
-    stacked = counts.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in rules])).alias("r")
+    names = list(staging_rule_columns())
+    stacked = rule_counts(staging).select(
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("long").alias("violations")) for n in names])
+        ).alias("r")
     ).select("r.*")
     return stacked.where(F.col("violations") > 0)
 
 
-def validate_staging(staging: DataFrame) -> None:
+def validate_staging(staging: DataFrame, weight: str | None = None) -> None:
     """Raise :class:`StagingRejected` when any load rule is broken.
 
     One aggregate over the four checked columns; the single result row is
     all that reaches the driver.
     """
-    rules = staging_rule_columns()
-    row = staging.agg(*[F.count_if(cond).alias(name) for name, cond in rules.items()]).first()
+    row = rule_counts(staging, weight).first()
     broken = {k: int(v) for k, v in row.asDict().items() if v}
     if broken:
         raise StagingRejected(broken)
@@ -193,21 +207,63 @@ def join_star(tables: Mapping[str, DataFrame], broadcast_limit: int = BROADCAST_
     return out.select(*STAR_ROW_COLUMNS)
 
 
-def build_dimension(
-    rows: DataFrame,
+# Every staging column some dimension holds, in staging order.
+MEMBER_COLUMNS: list[str] = [c for c in STAGING_COLUMNS if any(c in d.staging_columns for d in DIMENSIONS)]
+
+
+def grouping_id_of(dim: Dimension) -> int:
+    """The ``grouping_id()`` of ``dim``'s grouping set over :data:`MEMBER_COLUMNS`."""
+    n = len(MEMBER_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(MEMBER_COLUMNS) if c not in dim.staging_columns)
+
+
+def numbered_members(rows: DataFrame, dims: list[Dimension]) -> DataFrame:
+    """The distinct member tuples of several dimensions, numbered 1..n per dimension.
+
+    One grouping-sets aggregate reads the distinct rows once and shuffles
+    once for all dimensions; ``_gid`` tells the dimensions apart and
+    ``_member_id`` is the key.  The members are written once under the
+    checkpoint directory before numbering, so every dimension cut from them
+    sees the same ids.
+    """
+    members = rows.groupingSets([d.staging_columns for d in dims], *MEMBER_COLUMNS).agg(
+        F.grouping_id().alias("_gid")
+    )
+    return with_dense_ids(members, "_member_id", by=["_gid"])
+
+
+def positioned_rows(staging: DataFrame) -> DataFrame:
+    """The distinct staging rows, written once, complete rows first in each partition.
+
+    Sorting complete rows ahead of incomplete ones (a local sort on one
+    small integer) lets the fact table number the complete rows straight
+    from their stored positions.
+    """
+    return positioned(distinct_staging_rows(staging), [(~all_present(ATTRIBUTE_COLUMNS)).cast("int")], "distinct-rows")
+
+
+def dimension_table(
+    numbered: DataFrame,
     dim: Dimension,
     built: Mapping[str, DataFrame],
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """One dimension from the distinct staging rows: distinct tuples numbered 1..n."""
-    members = rows.select(*[F.col(s).alias(d) for s, d in dim.columns]).distinct()
-    numbered = with_dense_ids(members, dim.key)
+    """One dimension cut from :func:`numbered_members`; a child takes its parent's key."""
+    table = numbered.where(F.col("_gid") == grouping_id_of(dim)).select(
+        F.col("_member_id").alias(dim.key), *[F.col(s).alias(d) for s, d in dim.columns]
+    )
     if dim.parent is None:
-        return numbered.select(dim.key, *dim.dimension_columns)
+        return table
     parent = DIMENSION_BY_TABLE[dim.parent]
     parent_cols = parent.dimension_columns
     linked = lookup_key(
-        numbered, built[dim.parent], parent.key, [(c, c) for c in parent_cols], broadcast_limit=broadcast_limit
+        table,
+        built[dim.parent],
+        parent.key,
+        [(c, c) for c in parent_cols],
+        broadcast_limit=broadcast_limit,
+        dim_rows=(sizes or {}).get(dim.parent),
     )
     own = [c for c in dim.dimension_columns if c not in parent_cols]
     return linked.select(dim.key, *own, parent.key)
@@ -218,16 +274,17 @@ def build_fact(
     dimensions: Mapping[str, DataFrame],
     null_safe: bool = False,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Fact rows with eight dimension keys and three measures.
 
-    ``rows`` must be a stable read of the distinct staging rows.  By default
+    ``rows`` is :func:`positioned_rows` of the staging feed.  By default
     only rows with all 19 attributes present get a fact row, since a null
     never equals a dimension member; with ``null_safe`` a null matches the
     member holding a null and every distinct row is kept.
     """
     source = rows if null_safe else rows.where(all_present(ATTRIBUTE_COLUMNS))
-    fact = with_dense_ids(source.drop("copies"), "smartphone_id", stable=True)
+    fact = dense_ids(source.drop("copies"), "smartphone_id")
     for dim in DIMENSIONS:
         table = dimensions[dim.table]
         if dim.parent:
@@ -236,7 +293,15 @@ def build_fact(
             pairs.append((parent.key, parent.key))
         else:
             pairs = list(dim.columns)
-        fact = lookup_key(fact, table, dim.key, pairs, null_safe=null_safe, broadcast_limit=broadcast_limit)
+        fact = lookup_key(
+            fact,
+            table,
+            dim.key,
+            pairs,
+            null_safe=null_safe,
+            broadcast_limit=broadcast_limit,
+            dim_rows=(sizes or {}).get(dim.table),
+        )
     return fact.select(
         "smartphone_id",
         *[d.key for d in DIMENSIONS],

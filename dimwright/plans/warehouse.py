@@ -1,7 +1,9 @@
 """Jobs that write the star schema into a :class:`~dimwright.sources.store.TableStore`.
 
-A build validates staging, writes the distinct staging rows once under the
-checkpoint directory, writes the dimensions into a new build folder, reads
+A build writes the distinct staging rows once under the checkpoint directory,
+validates them (nothing reaches the store when a load rule is broken),
+numbers the members of all dimensions in one grouping-sets pass, writes the
+dimensions into a new build folder, reads
 them back for the fact lookups, writes the fact table, and only then commits
 the whole set.  A reader therefore never pairs a fact table with dimensions
 of another run, and a failed or stopped build leaves the previous set
@@ -10,6 +12,7 @@ current; rerunning simply starts a new build.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +23,15 @@ from dimwright.plans.star import (
     DIMENSION_TABLES,
     DIMENSIONS,
     FACT_TABLE,
+    Dimension,
     WAREHOUSE_TABLES,
-    build_dimension,
+    dimension_table,
     build_fact,
-    distinct_staging_rows,
     join_star,
+    numbered_members,
+    positioned_rows,
     validate_staging,
 )
-from dimwright.session import materialize
 from dimwright.sources.store import TableStore, new_build_id
 
 COUNTS_SCHEMA = T.StructType(
@@ -68,20 +72,35 @@ def publish_star(
         if parent and parent not in wanted:
             wanted.append(parent)
 
-    validate_staging(staging)
-    rows = materialize(distinct_staging_rows(staging), "distinct-rows")
+    rows = positioned_rows(staging)
+    validate_staging(rows, weight="copies")
+    numbered = numbered_members(rows, [d for d in DIMENSIONS if d.table in wanted])
     build_id = new_build_id()
     written: dict[str, DataFrame] = {}
-    for dim in DIMENSIONS:
-        if dim.table in wanted:
-            df = build_dimension(rows, dim, written, broadcast_limit)
-            written[dim.table] = store.stage(build_id, dim.table, df)
+    counts: dict[str, int] = {}
+
+    def stage(dim: Dimension) -> tuple[str, DataFrame, int]:
+        df = store.stage(build_id, dim.table, dimension_table(numbered, dim, written, broadcast_limit, counts))
+        return dim.table, df, df.count()
+
+    # Dimensions without a parent are independent writes of the numbered
+    # members: submit them together so the scheduler runs them side by side,
+    # then their children.
+    waves = [
+        [d for d in DIMENSIONS if d.table in wanted and d.parent is None],
+        [d for d in DIMENSIONS if d.table in wanted and d.parent is not None],
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+        for wave in waves:
+            for name, df, n in pool.map(stage, wave):
+                written[name], counts[name] = df, n
     if fact_table:
-        fact = build_fact(rows, written, null_safe=null_safe, broadcast_limit=broadcast_limit)
+        fact = build_fact(rows, written, null_safe=null_safe, broadcast_limit=broadcast_limit, sizes=counts)
         written[fact_table] = store.stage(build_id, fact_table, fact)
-    counts = {name: df.count() for name, df in written.items()}
-    store.commit(build_id, counts)
-    return BuildResult(build_id, counts, written)
+        counts[fact_table] = written[fact_table].count()
+    ordered = {t: counts[t] for t in [d.table for d in DIMENSIONS] + [fact_table] if t in counts}
+    store.commit(build_id, ordered)
+    return BuildResult(build_id, ordered, {t: written[t] for t in ordered})
 
 
 def build_warehouse(staging: DataFrame, store: TableStore, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> BuildResult:
