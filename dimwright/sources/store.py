@@ -14,6 +14,7 @@ import datetime
 import uuid
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,11 +80,13 @@ class TableStore:
     def latest_build(self, tables: Iterable[str]) -> str:
         """The newest committed build that holds all of ``tables``."""
         wanted = list(tables)
-        commits = self._commits()
         cond = F.lit(True)
         for name in wanted:
             cond = cond & F.array_contains("tables", name)
-        row = commits.where(cond).agg(F.max("build_id").alias("b")).first()
+        try:
+            row = self._commits().where(cond).agg(F.max("build_id").alias("b")).first()
+        except AnalysisException as missing:
+            raise LookupError(f"nothing committed under {self.root}") from missing
         if row is None or row["b"] is None:
             raise LookupError(f"no committed build under {self.root} holds {wanted}")
         return row["b"]
