@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimwright.plans import catalogue, checks, staging, workforce, workforce_load
-from dimwright.plans.star import fact_rows
+from dimwright.plans.star import complete_rows, fact_rows
 from dimwright.plans.warehouse import publish_star, warehouse_rows
 from dimwright.session import warehouse_root
 from dimwright.sources.store import TableStore
@@ -87,15 +87,17 @@ def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.feature_extrema(_rows(spark, data_dir))
+    return catalogue.feature_extrema(complete_rows(read_staging(spark, data_dir)))
 
 
 def normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.normalized_features(_rows(spark, data_dir))
+    staging_rows = read_staging(spark, data_dir)
+    return catalogue.normalized_features(fact_rows(staging_rows), bounds=complete_rows(staging_rows))
 
 
 def composite_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.composite_ranking(_rows(spark, data_dir))
+    staging_rows = read_staging(spark, data_dir)
+    return catalogue.composite_ranking(fact_rows(staging_rows), bounds=complete_rows(staging_rows))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

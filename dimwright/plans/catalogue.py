@@ -286,7 +286,11 @@ SCORED_FEATURES = {
 
 
 def feature_extrema(rows: DataFrame) -> DataFrame:
-    """One row: table-wide min and max of the six scored features."""
+    """One row: table-wide min and max of the six scored features.
+
+    Repeats do not change the result, so ``rows`` may be the complete staging
+    rows without de-duplication.
+    """
     return extrema(rows, list(SCORED_FEATURES))
 
 
@@ -294,13 +298,16 @@ FEATURE_EXTREMA_SQL = f"""{_FACT}
 SELECT {', '.join(f'MIN({c}) AS min_{c}, MAX({c}) AS max_{c}' for c in SCORED_FEATURES)} FROM fact"""
 
 
-def normalized_features(rows: DataFrame) -> DataFrame:
+def normalized_features(rows: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Every fact row with its six min-max scaled features, composite score and value score.
 
     The extrema are one aggregate attached as scalar subqueries, so the rows
-    are never gathered into one partition.
+    are never gathered into one partition.  ``bounds`` may supply the rows
+    for that aggregate: any DataFrame holding the same rows, repeats
+    allowed (such as the complete staging rows), since minimum and maximum
+    ignore repeats; the de-duplicating shuffle then runs only once.
     """
-    ext = extrema(rows, list(SCORED_FEATURES))
+    ext = extrema(rows if bounds is None else bounds, list(SCORED_FEATURES))
     scaled = {name: min_max_scaled(rows, col, ext) for col, name in SCORED_FEATURES.items()}
     out = rows.select("model_name", "brand_name", "price", *[v.alias(k) for k, v in scaled.items()])
     names = list(SCORED_FEATURES.values())
@@ -329,10 +336,10 @@ SELECT *, CAST(price AS DOUBLE) / NULLIF(composite_score, 0) AS value_score FROM
 NORMALIZED_FEATURES_SQL = _normalized_sql()
 
 
-def composite_ranking(rows: DataFrame, k: int = 5) -> DataFrame:
+def composite_ranking(rows: DataFrame, k: int = 5, bounds: DataFrame | None = None) -> DataFrame:
     """The k fact rows with the highest composite score, with price per score point."""
     return (
-        normalized_features(rows)
+        normalized_features(rows, bounds)
         .select("model_name", "brand_name", "composite_score", "price", "value_score")
         .orderBy(
             F.col("composite_score").desc_nulls_last(),

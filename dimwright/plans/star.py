@@ -179,6 +179,17 @@ def distinct_staging_rows(staging: DataFrame) -> DataFrame:
     return staging.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def complete_rows(staging: DataFrame) -> DataFrame:
+    """Staging rows with all 19 attributes present, repeats kept, named as in the star.
+
+    Enough for anything that ignores repeats (minimum, maximum, distinct
+    values), and cheaper than :func:`fact_rows` since it needs no shuffle.
+    """
+    return staging.where(all_present(ATTRIBUTE_COLUMNS)).withColumnsRenamed(
+        {"model": "model_name", "five_g_or_not": "is_5G"}
+    )
+
+
 def fact_rows(staging: DataFrame) -> DataFrame:
     """The denormalized star: one row per distinct complete staging row.
 
@@ -187,8 +198,7 @@ def fact_rows(staging: DataFrame) -> DataFrame:
     Columns follow staging, with ``model`` named ``model_name`` and
     ``five_g_or_not`` named ``is_5G``.
     """
-    complete = staging.where(all_present(ATTRIBUTE_COLUMNS))
-    return complete.dropDuplicates().withColumnsRenamed({"model": "model_name", "five_g_or_not": "is_5G"})
+    return complete_rows(staging).dropDuplicates()
 
 
 STAR_ROW_COLUMNS: list[str] = [
