@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a join side may have and still be broadcast.  Every
-# executor holds a broadcast side in memory, so the bound is on rows of a
-# narrow dimension (a few dozen bytes each), far below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
+# executor receives and holds a broadcast side, so the bound keeps a narrow
+# dimension (a few dozen bytes a row) to tens of megabytes.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:

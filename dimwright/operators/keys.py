@@ -104,7 +104,9 @@ def rank_by(
         (F.col("_before") + F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1).cast("long").alias(name),
     )
     non_null = ranged.agg(F.coalesce(F.sum("_n"), F.lit(0)))
-    return df.join(ranks, column, "left").select(
-        *[F.col(c) for c in df.columns],
-        F.coalesce(F.col(name), non_null.scalar() + 1).cast("long").alias(name),
-    )
+    cols = [F.col(c) for c in df.columns]
+    # Rows without a value need no lookup: keeping them out of the join stops a
+    # large null group from landing in a single shuffle partition.
+    valued = df.where(F.col(column).isNotNull()).join(ranks, column).select(*cols, F.col(name))
+    missing = df.where(F.col(column).isNull()).select(*cols, (non_null.scalar() + 1).cast("long").alias(name))
+    return valued.unionByName(missing)

@@ -73,9 +73,14 @@ FROM departments d JOIN employees e ON d.id = e.department_id"""
 def employee_directory(emp: DataFrame, dept: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Every employee with their department's name, or 'No Department'."""
     d = _departments(dept.select(F.col("id").alias("_dept_id"), F.col("name").alias("_dept_name")), limit)
-    return emp.join(d, emp["department_id"] == F.col("_dept_id"), "left").select(
-        emp["name"], F.coalesce(F.col("_dept_name"), F.lit(NO_DEPARTMENT)).alias("department_name")
+    assigned = emp.where(F.col("department_id").isNotNull())
+    # Employees without a department need no lookup; keeping them out of the
+    # join stops a large null group from landing in one shuffle partition.
+    joined = assigned.join(d, assigned["department_id"] == F.col("_dept_id"), "left").select(
+        assigned["name"], F.coalesce(F.col("_dept_name"), F.lit(NO_DEPARTMENT)).alias("department_name")
     )
+    unassigned = emp.where(F.col("department_id").isNull()).select("name", F.lit(NO_DEPARTMENT).alias("department_name"))
+    return joined.unionByName(unassigned)
 
 
 EMPLOYEE_DIRECTORY_SQL = """SELECT e.name, COALESCE(d.name, 'No Department') AS department_name
