@@ -206,15 +206,28 @@ STAR_ROW_COLUMNS: list[str] = [
 ]
 
 
-def join_star(tables: Mapping[str, DataFrame], broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Attach every dimension's attributes to the fact rows of a built star."""
+def join_star(
+    tables: Mapping[str, DataFrame],
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Attach dimension attributes to the fact rows of a built star.
+
+    With ``columns`` (names from :data:`STAR_ROW_COLUMNS`), only the
+    dimensions holding those columns are joined: every fact key has its
+    member, so skipping a dimension never changes the rows.
+    """
+    wanted = columns or STAR_ROW_COLUMNS
     out = tables[FACT_TABLE]
     for dim in DIMENSIONS:
+        own = [d for d in dim.dimension_columns if not (dim.parent and d in DIMENSION_BY_TABLE[dim.parent].dimension_columns)]
+        if not set(own) & set(wanted):
+            continue
         d = tables[dim.table]
         if dim.parent:
             d = d.drop(DIMENSION_BY_TABLE[dim.parent].key)
         out = out.join(broadcast_if_small(d, broadcast_limit), dim.key, "inner")
-    return out.select(*STAR_ROW_COLUMNS)
+    return out.select(*wanted)
 
 
 # Every staging column some dimension holds, in staging order.

@@ -113,9 +113,15 @@ def open_warehouse(store: TableStore) -> dict[str, DataFrame]:
     return store.read_set(WAREHOUSE_TABLES)
 
 
-def warehouse_rows(store: TableStore, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The newest warehouse's fact rows joined back to their dimension attributes."""
-    return join_star(open_warehouse(store), broadcast_limit)
+def warehouse_rows(
+    store: TableStore, broadcast_limit: int = BROADCAST_ROW_LIMIT, columns: list[str] | None = None
+) -> DataFrame:
+    """The newest warehouse's fact rows joined back to their dimension attributes.
+
+    ``columns`` limits the result to those star columns and joins only the
+    dimensions that hold them.
+    """
+    return join_star(open_warehouse(store), broadcast_limit, columns)
 
 
 def _counts_sql(tables: list[str]) -> str:

@@ -109,3 +109,25 @@ def test_unused_members_counts_incomplete_only_members(spark, scratch):
     assert got["dim_brand"] == (2, 1)
     assert got["dim_display"] == (2, 1)
     assert got["dim_os"] == (1, 0)
+
+
+def test_pruned_star_join_gives_the_same_report(spark, scratch, sf001):
+    staging = read_staging(spark, sf001)
+    store = TableStore(spark, f"{scratch}/mart")
+    publish_star(staging, store)
+    pruned = warehouse_rows(store, columns=["brand_name", "price"])
+    assert pruned.columns == ["brand_name", "price"]
+    assert_same(catalogue.brand_summary(pruned), catalogue.brand_summary(fact_rows(staging)).toPandas(), ordered=False)
+
+
+def test_null_safe_fact_keeps_every_distinct_row(spark, scratch, sf001):
+    from dimwright.plans.star import STAGING_COLUMNS, join_star
+
+    staging = read_staging(spark, sf001)
+    result = publish_star(staging, TableStore(spark, f"{scratch}/mart"), fact_table="fact_smartphones", null_safe=True)
+    assert result.counts["fact_smartphones"] == staging.distinct().count()
+    fact = result.tables["fact_smartphones"]
+    for dim in DIMENSIONS:
+        assert fact.where(F.col(dim.key).isNull()).count() == 0
+    assert STAGING_COLUMNS[0] == "brand_name"
+    assert join_star(result.tables).count() == result.counts["fact_smartphones"]
