@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimwright.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
@@ -74,3 +75,31 @@ def check_text_length(df: DataFrame, id_col: str, cols: Sequence[str], max_chars
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def check_convertible(df: DataFrame, id_col: str, schema: T.StructType) -> DataFrame:
+    """One row per (row, column) whose non-null value does not convert to the declared type.
+
+    Columns: ``id_col``, column_name, value (the raw value as text).  Uses
+    ``try_cast``, so a bad value is reported instead of failing the job.
+    """
+    parts = []
+    for field in schema.fields:
+        if field.name not in df.columns:
+            continue
+        raw = F.col(field.name)
+        bad = raw.isNotNull() & raw.try_cast(field.dataType).isNull()
+        parts.append(
+            df.where(bad).select(
+                F.col(id_col), F.lit(field.name).alias("column_name"), raw.cast("string").alias("value")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, in its order, converted to its types (after :func:`check_convertible`)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

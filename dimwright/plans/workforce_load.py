@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.operators.joins import BROADCAST_ROW_LIMIT
-from dimwright.operators.quality import check_foreign_key, check_primary_key, check_text_length, rows_with_bad_key
+from dimwright.operators.quality import (
+    check_foreign_key,
+    check_primary_key,
+    check_text_length,
+    conform_types,
+    rows_with_bad_key,
+)
 from dimwright.session import materialize
 from dimwright.sources.store import TableStore
 from dimwright.sources.tables import DEPARTMENTS_SCHEMA, EMPLOYEES_SCHEMA
@@ -104,10 +110,7 @@ def load_workforce(emp: DataFrame, dept: DataFrame, store: TableStore, limit: in
     total = violations.count()
     if total:
         raise WorkforceRejected(violations, total)
-    typed = {
-        "departments": dept.select(*[F.col(f.name).cast(f.dataType) for f in DEPARTMENTS_SCHEMA.fields]),
-        "employees": emp.select(*[F.col(f.name).cast(f.dataType) for f in EMPLOYEES_SCHEMA.fields]),
-    }
+    typed = {"departments": conform_types(dept, DEPARTMENTS_SCHEMA), "employees": conform_types(emp, EMPLOYEES_SCHEMA)}
     return store.publish(typed)
 
 

@@ -86,3 +86,19 @@ def test_staging_check_counts_repeats(spark):
     rows = [phone(brand_name=None), phone(brand_name=None), phone(os=None, model="m" * 101), phone()]
     got = {r[0]: r[1] for r in staging_check(feed(spark, rows)).collect()}
     assert got == {"null_brand_name": 2, "null_os": 1, "long_model": 1}
+
+
+def test_text_values_that_do_not_convert_are_reported(spark):
+    from dimwright.operators.quality import check_convertible, conform_types
+    from dimwright.sources.tables import EMPLOYEES_SCHEMA
+
+    # Made-up export rows with text columns, one salary and one date not convertible.
+    raw = spark.createDataFrame(
+        [("1", "a", "1", "45000.50", "2020-01-15"), ("2", "b", None, "lots", "2020-13-40"), ("3", "c", "2", None, None)],
+        "id string, name string, department_id string, salary string, joining_date string",
+    )
+    got = sorted(tuple(r) for r in check_convertible(raw, "id", EMPLOYEES_SCHEMA).collect())
+    assert got == [("2", "joining_date", "2020-13-40"), ("2", "salary", "lots")]
+    typed = conform_types(raw.where("id != '2'"), EMPLOYEES_SCHEMA)
+    assert typed.schema == EMPLOYEES_SCHEMA
+    assert typed.where("id = 1").first()["salary"] == Decimal("45000.50")
