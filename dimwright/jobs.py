@@ -104,6 +104,14 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.approx_price_quantiles(_rows(spark, data_dir))
 
 
+def brand_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.brand_price_bands(_rows(spark, data_dir))
+
+
+def model_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.model_price_spread(read_staging(spark, data_dir))
+
+
 def popular_refresh_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.popular_refresh_rate(catalogue.display_members(read_staging(spark, data_dir)))
 

@@ -391,3 +391,49 @@ def approx_price_quantiles(rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
             "prices",
         )
     )
+
+# Price bands in whole currency units: edges and the labels of the three bands.
+PRICE_EDGES = (15000, 30000)
+PRICE_LABELS = ("budget", "mid-range", "premium")
+
+
+def brand_price_bands(rows: DataFrame, edges=PRICE_EDGES, labels=PRICE_LABELS) -> DataFrame:
+    """Fact rows and mean rating per brand and price band; a null price has a null band."""
+    band = F.when(F.col("price").isNotNull(), bin_values("price", edges, labels))
+    return (
+        rows.groupBy("brand_name", band.alias("price_band"))
+        .agg(F.count(F.lit(1)).alias("fact_rows"), decimal_mean("avg_rating").alias("average_rating"))
+        .orderBy(F.col("brand_name").asc_nulls_first(), F.col("price_band").asc_nulls_first())
+    )
+
+
+BRAND_PRICE_BANDS_SQL = f"""{_FACT}
+SELECT brand_name,
+  CASE WHEN price IS NULL THEN NULL WHEN price < 15000 THEN 'budget'
+       WHEN price < 30000 THEN 'mid-range' ELSE 'premium' END AS price_band,
+  COUNT(*) AS fact_rows, {_rating_mean_sql()} AS average_rating
+FROM fact GROUP BY 1, 2 ORDER BY brand_name NULLS FIRST, price_band NULLS FIRST"""
+
+
+def model_price_spread(staging: DataFrame) -> DataFrame:
+    """Per brand and model: listings, distinct prices, and the lowest and highest price.
+
+    Shows how far the listed prices of one model drift across the feed
+    (repeats counted as listings).  One partial aggregate; the distinct price
+    count is exact.
+    """
+    return (
+        staging.where(F.col("brand_name").isNotNull() & F.col("model").isNotNull())
+        .groupBy("brand_name", "model")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count_distinct("price").alias("distinct_prices"),
+            F.min("price").alias("lowest_price"),
+            F.max("price").alias("highest_price"),
+        )
+    )
+
+
+MODEL_PRICE_SPREAD_SQL = """SELECT brand_name, model, COUNT(*) AS listings, COUNT(DISTINCT price) AS distinct_prices,
+  MIN(price) AS lowest_price, MAX(price) AS highest_price
+FROM smartphones WHERE brand_name IS NOT NULL AND model IS NOT NULL GROUP BY brand_name, model"""

@@ -53,6 +53,8 @@ CASES = [
     (jobs.primary_key_check, workforce_load.PRIMARY_KEY_CHECK_SQL),
     (jobs.department_foreign_key_check, workforce_load.DEPARTMENT_FOREIGN_KEY_CHECK_SQL),
     (jobs.text_length_check, workforce_load.TEXT_LENGTH_CHECK_SQL),
+    (jobs.brand_price_bands, catalogue.BRAND_PRICE_BANDS_SQL),
+    (jobs.model_price_spread, catalogue.MODEL_PRICE_SPREAD_SQL),
 ]
 
 # Reports whose row order is part of the result.
@@ -67,6 +69,7 @@ ORDERED = {
     jobs.speed_price_correlation,
     jobs.performance_per_price,
     jobs.composite_ranking,
+    jobs.brand_price_bands,
 }
 
 
