@@ -16,7 +16,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.columns import exact_mean
 from dimwright.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from dimwright.operators.keys import rank_by
 

@@ -131,3 +131,17 @@ def test_null_safe_fact_keeps_every_distinct_row(spark, scratch, sf001):
         assert fact.where(F.col(dim.key).isNull()).count() == 0
     assert STAGING_COLUMNS[0] == "brand_name"
     assert join_star(result.tables).count() == result.counts["fact_smartphones"]
+
+
+def test_a_row_holding_a_third_of_the_feed(spark, scratch):
+    from dimwright.plans.staging import staging_duplicates
+
+    hot = [phone(model="hot")] * 600
+    rest = [phone(model=f"m{i % 700}", price=1000 + i) for i in range(1200)]
+    staging = feed(spark, hot + rest).repartition(16)
+    dups = {r["model"]: r["copies"] for r in staging_duplicates(staging).collect()}
+    assert dups["hot"] == 600
+    result = publish_star(staging, TableStore(spark, f"{scratch}/mart"))
+    assert result.counts["fact_smartphones"] == 1 + 1200
+    assert result.counts["dim_model"] == 1 + 700
+    assert checks.star_integrity(result.tables).count() == 0
