@@ -83,17 +83,17 @@ def publish_star(
         df = store.stage(build_id, dim.table, dimension_table(numbered, dim, written, broadcast_limit, counts))
         return dim.table, df, df.count()
 
-    # Dimensions without a parent are independent writes of the numbered
-    # members: submit them together so the scheduler runs them side by side,
-    # then their children.
-    waves = [
-        [d for d in DIMENSIONS if d.table in wanted and d.parent is None],
-        [d for d in DIMENSIONS if d.table in wanted and d.parent is not None],
-    ]
+    # Dimensions are independent writes of the numbered members: submit them
+    # together so the scheduler runs them side by side; a child starts as soon
+    # as its parent is written.
     with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
-        for wave in waves:
-            for name, df, n in pool.map(stage, wave):
-                written[name], counts[name] = df, n
+        pending = {d.table: pool.submit(stage, d) for d in DIMENSIONS if d.table in wanted and d.parent is None}
+        for child in [d for d in DIMENSIONS if d.table in wanted and d.parent is not None]:
+            _, written[child.parent], counts[child.parent] = pending.pop(child.parent).result()
+            pending[child.table] = pool.submit(stage, child)
+        for future in pending.values():
+            name, df, n = future.result()
+            written[name], counts[name] = df, n
     if fact_table:
         fact = build_fact(rows, written, null_safe=null_safe, broadcast_limit=broadcast_limit, sizes=counts)
         written[fact_table] = store.stage(build_id, fact_table, fact)
