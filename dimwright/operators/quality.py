@@ -36,10 +36,15 @@ def check_unique(df: DataFrame, cols: Sequence[str], count_name: str = "rows") -
     return counts.where(F.col(count_name) > 1)
 
 
-def rows_with_bad_key(df: DataFrame, cols: Sequence[str], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Every row whose key is null or shared with another row."""
+def rows_with_bad_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Every row whose key is null or shared with another row.
+
+    The repeated keys are an aggregate, not a stored table, so counting them
+    first would compute them twice; adaptive execution measures them at run
+    time instead and broadcasts them when small, else shuffles.
+    """
     repeated = check_unique(df, cols).select(*cols)
-    dup_rows = df.join(broadcast_if_small(repeated, limit), list(cols), "left_semi")
+    dup_rows = df.join(repeated, list(cols), "left_semi")
     return df.where(_any_null(cols)).unionByName(dup_rows)
 
 
@@ -50,8 +55,13 @@ def check_foreign_key(
     parent_cols: Sequence[str],
     limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Child rows whose non-null key matches no parent row; a null key is legal."""
-    keys = parent.select(*[F.col(p).alias(c) for c, p in zip(child_cols, parent_cols)]).distinct()
+    """Child rows whose non-null key matches no parent row; a null key is legal.
+
+    Parent keys are not de-duplicated (an anti join ignores repeats), so the
+    size check counts a plain projection of the parent, which Parquet
+    footers answer without reading data.
+    """
+    keys = parent.select(*[F.col(p).alias(c) for c, p in zip(child_cols, parent_cols)])
     present = child
     for c in child_cols:
         present = present.where(F.col(c).isNotNull())

@@ -76,8 +76,8 @@ def workforce_violations(emp: DataFrame, dept: DataFrame, limit: int = BROADCAST
         return df.select(F.lit(table).alias("table_name"), F.col("id").cast("long").alias("id"), F.lit(rule).alias("rule"))
 
     parts = [
-        tag(rows_with_bad_key(dept, ["id"], limit), "departments", "primary_key"),
-        tag(rows_with_bad_key(emp, ["id"], limit), "employees", "primary_key"),
+        tag(rows_with_bad_key(dept, ["id"]), "departments", "primary_key"),
+        tag(rows_with_bad_key(emp, ["id"]), "employees", "primary_key"),
         tag(check_foreign_key(emp, dept, ["department_id"], ["id"], limit), "employees", "foreign_key"),
     ]
     for table, df in (("departments", dept), ("employees", emp)):
