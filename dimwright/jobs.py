@@ -313,6 +313,10 @@ def salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.salary_ranking(read_employees(spark, data_dir))
 
 
+def department_salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workforce.department_salary_ranking(read_employees(spark, data_dir))
+
+
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce_load.primary_key_check(*_workforce(spark, data_dir))
 

@@ -76,37 +76,66 @@ def rank_by(
     name: str,
     descending: bool = True,
     buckets: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name`` = 1 + the number of rows whose ``column`` comes strictly first.
 
-    Equal values share a rank and the next rank leaves a gap, as SQL ``RANK``
-    does.  Nulls rank after every value and share 1 + the number of non-null
-    values.  The distinct values are counted with a partial aggregate (so a
-    value held by a third of all rows costs one row per map task), range
-    partitioned into ``buckets`` slices, and each value's rank is the rows in
-    earlier slices plus the rows ahead of it in its own slice.
+    With ``by``, rows are ranked within each group of those columns (a null
+    group value is a group of its own, as in SQL ``PARTITION BY``).  Equal
+    values share a rank and the next rank leaves a gap, as SQL ``RANK`` does.
+    Nulls rank after every value of their group and share 1 + the number of
+    its non-null values.
+
+    The distinct (group, value) pairs are counted with a partial aggregate
+    (a value or group holding a third of all rows costs one row per map
+    task), range partitioned into ``buckets`` slices ordered by group and
+    value, and each value's rank is the rows of its group in earlier slices
+    plus the rows ahead of it in its own slice.  No task ever holds a whole
+    group unless the group's distinct values fit in one slice.
     """
     spark = df.sparkSession
+    keys = list(by)
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order: Column = F.col(column).desc() if descending else F.col(column).asc()
-    values = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    values = df.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
     ranged = materialize(
-        values.repartitionByRange(n_buckets, order).withColumn("_b", F.spark_partition_id()),
+        values.repartitionByRange(n_buckets, *[F.col(k).asc_nulls_first() for k in keys], order).withColumn(
+            "_b", F.spark_partition_id()
+        ),
         "rank",
     )
-    bucket_rows = ranged.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    bucket_offsets = bucket_rows.select(
-        "_b", (F.sum("_bn").over(Window.orderBy("_b")) - F.col("_bn")).alias("_before")
+    # One row per (group, slice): at most slices + groups rows.
+    group_slices = ranged.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+    offsets = group_slices.select(
+        *keys, "_b", (F.sum("_bn").over(Window.partitionBy(*keys).orderBy("_b")) - F.col("_bn")).alias("_before")
     )
-    within = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = ranged.join(F.broadcast(bucket_offsets), "_b").select(
-        F.col(column),
+    within = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = _join_null_safe(ranged, offsets if keys else F.broadcast(offsets), keys + ["_b"])
+    ranks = sliced.select(
+        *keys,
+        column,
         (F.col("_before") + F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1).cast("long").alias(name),
     )
-    non_null = ranged.agg(F.coalesce(F.sum("_n"), F.lit(0)))
     cols = [F.col(c) for c in df.columns]
-    # Rows without a value need no lookup: keeping them out of the join stops a
-    # large null group from landing in a single shuffle partition.
-    valued = df.where(F.col(column).isNotNull()).join(ranks, column).select(*cols, F.col(name))
-    missing = df.where(F.col(column).isNull()).select(*cols, (non_null.scalar() + 1).cast("long").alias(name))
-    return valued.unionByName(missing)
+    valued = _join_null_safe(df.where(F.col(column).isNotNull()), ranks, keys + [column]).select(*cols, name)
+    # Rows without a value need no value lookup: keeping them out of that join
+    # stops a large null group from landing in a single shuffle partition.
+    missing = df.where(F.col(column).isNull())
+    if not keys:
+        non_null = ranged.agg(F.coalesce(F.sum("_n"), F.lit(0)))
+        return valued.unionByName(missing.select(*cols, (non_null.scalar() + 1).cast("long").alias(name)))
+    totals = values.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    last = _join_null_safe(missing, totals, keys, "left").select(
+        *cols, (F.coalesce(F.col("_total"), F.lit(0)) + 1).cast("long").alias(name)
+    )
+    return valued.unionByName(last)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the named columns, a null matching a null; keeps the left copies of them."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond: Column | None = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])

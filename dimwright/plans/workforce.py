@@ -213,3 +213,19 @@ def salary_ranking(emp: DataFrame) -> DataFrame:
 
 SALARY_RANKING_SQL = """SELECT name, salary,
   CAST(RANK() OVER (ORDER BY salary DESC NULLS LAST) AS BIGINT) AS salary_rank FROM employees"""
+
+
+def department_salary_ranking(emp: DataFrame) -> DataFrame:
+    """Rank employees by salary within their department, highest first; ties share a rank.
+
+    Employees without a department form one group; null salaries rank last
+    in their group.
+    """
+    return rank_by(
+        emp.select("department_id", "name", "salary"), "salary", "salary_rank", descending=True, by=["department_id"]
+    )
+
+
+DEPARTMENT_SALARY_RANKING_SQL = """SELECT department_id, name, salary,
+  CAST(RANK() OVER (PARTITION BY department_id ORDER BY salary DESC NULLS LAST) AS BIGINT) AS salary_rank
+FROM employees"""

@@ -93,3 +93,21 @@ def test_spelling_fold_keeps_letters_without_decomposition(spark):
     rows = [phone(brand_name=b) for b in ("Lumé", "lume ", "LUME", "Ørnvik", "ørnvik", "Ornvik")]
     got = {r[0]: r[1] for r in staging.brand_spelling_variants(feed(spark, rows)).collect()}
     assert got == {"lume": 3, "ørnvik": 2}
+
+
+def test_rank_within_groups_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(6000):
+        g = None if i % 17 == 0 else ("hot" if i % 3 == 0 else f"g{i % 40}")
+        v = None if i % 23 == 0 else (100 if i % 5 == 0 else rnd.randint(0, 300))
+        rows.append((i, g, v))
+    df = spark.createDataFrame(rows, "id long, g string, v int")
+    got = {r["id"]: r["r"] for r in rank_by(df, "v", "r", buckets=6, by=["g"]).collect()}
+    groups = collections.defaultdict(list)
+    for i, g, v in rows:
+        groups[g].append(v)
+    for i, g, v in rows:
+        present = [x for x in groups[g] if x is not None]
+        want = len(present) + 1 if v is None else 1 + sum(1 for x in present if x > v)
+        assert got[i] == want

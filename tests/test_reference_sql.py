@@ -55,6 +55,7 @@ CASES = [
     (jobs.text_length_check, workforce_load.TEXT_LENGTH_CHECK_SQL),
     (jobs.brand_price_bands, catalogue.BRAND_PRICE_BANDS_SQL),
     (jobs.model_price_spread, catalogue.MODEL_PRICE_SPREAD_SQL),
+    (jobs.department_salary_ranking, workforce.DEPARTMENT_SALARY_RANKING_SQL),
 ]
 
 # Reports whose row order is part of the result.
