@@ -4,10 +4,12 @@
 window move every row into one task.  The operators here keep the work
 spread out:
 
-* :func:`with_dense_ids` numbers rows 1..n from per-partition counts and a
-  running offset over the (few) partitions.
-* :func:`rank_by` ranks rows by one column through the distinct values of that
-  column, range-partitioned, with running counts inside each range and
+* :func:`positioned` writes rows once with their write partition and
+  position; :func:`dense_ids` numbers them 1..n (per group) from those stored
+  values, per-partition counts and a running offset over the partitions;
+  :func:`with_dense_ids` does both.
+* :func:`rank_by` ranks rows by one column (per group) through the distinct
+  values, range-partitioned, with running counts inside each range and
   offsets across ranges.
 """
 

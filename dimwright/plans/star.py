@@ -1,11 +1,11 @@
 """Build the phone star schema: eight dimensions and one fact table.
 
-The staging feed is validated, then reduced once to its distinct rows (with
-how many copies of each arrived).  That result is written under the
-checkpoint directory, and every later step reads just the columns it needs
-from it:
+The staging feed is reduced once to its distinct rows (with how many copies
+of each arrived), written under the checkpoint directory and validated;
+every later step reads just the columns it needs from that table:
 
-* each dimension is the distinct tuples of its columns, numbered 1..n;
+* all dimensions' member tuples come from one grouping-sets aggregate, and
+  each dimension numbers its members 1..n;
 * the model dimension takes its brand ids from the brand dimension of the
   same build (a snowflake edge);
 * the fact table numbers the distinct rows whose 19 attributes are all
