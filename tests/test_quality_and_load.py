@@ -102,3 +102,11 @@ def test_text_values_that_do_not_convert_are_reported(spark):
     typed = conform_types(raw.where("id != '2'"), EMPLOYEES_SCHEMA)
     assert typed.schema == EMPLOYEES_SCHEMA
     assert typed.where("id = 1").first()["salary"] == Decimal("45000.50")
+
+
+def test_command_line_lists_every_job():
+    from dimwright.__main__ import available_jobs
+
+    names = available_jobs()
+    assert {"build_warehouse", "brand_summary", "salary_ranking", "fact_stream_ingest"} <= set(names)
+    assert "phone_store" not in names
