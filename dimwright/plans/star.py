@@ -230,6 +230,9 @@ def join_star(
     return out.select(*wanted)
 
 
+# Stored flag on the written distinct rows: 1 when an attribute is missing.
+INCOMPLETE = "_dw_incomplete"
+
 # Every staging column some dimension holds, in staging order.
 MEMBER_COLUMNS: list[str] = [c for c in STAGING_COLUMNS if any(c in d.staging_columns for d in DIMENSIONS)]
 
@@ -260,9 +263,11 @@ def positioned_rows(staging: DataFrame) -> DataFrame:
 
     Sorting complete rows ahead of incomplete ones (a local sort on one
     small integer) lets the fact table number the complete rows straight
-    from their stored positions.
+    from their stored positions; the stored flag ``_dw_incomplete`` lets it
+    select them without reading the 19 attribute columns.
     """
-    return positioned(distinct_staging_rows(staging), [(~all_present(ATTRIBUTE_COLUMNS)).cast("int")], "distinct-rows")
+    flagged = distinct_staging_rows(staging).withColumn(INCOMPLETE, (~all_present(ATTRIBUTE_COLUMNS)).cast("int"))
+    return positioned(flagged, [INCOMPLETE], "distinct-rows")
 
 
 def dimension_table(
@@ -306,8 +311,8 @@ def build_fact(
     never equals a dimension member; with ``null_safe`` a null matches the
     member holding a null and every distinct row is kept.
     """
-    source = rows if null_safe else rows.where(all_present(ATTRIBUTE_COLUMNS))
-    fact = dense_ids(source.drop("copies"), "smartphone_id")
+    source = rows if null_safe else rows.where(F.col(INCOMPLETE) == 0)
+    fact = dense_ids(source.drop("copies", INCOMPLETE), "smartphone_id")
     for dim in DIMENSIONS:
         table = dimensions[dim.table]
         if dim.parent:
