@@ -145,3 +145,25 @@ def test_a_row_holding_a_third_of_the_feed(spark, scratch):
     assert result.counts["fact_smartphones"] == 1 + 1200
     assert result.counts["dim_model"] == 1 + 700
     assert checks.star_integrity(result.tables).count() == 0
+
+
+def test_integrity_check_reports_injected_violations(spark, scratch):
+    result, _ = build(spark, scratch, [phone(), phone(model="B", brand_name="Zeta", os="ios")])
+    t = dict(result.tables)
+    brand = t["dim_brand"]
+    # A repeated id and a repeated name in the brand dimension.
+    t["dim_brand"] = brand.unionByName(brand.limit(1))
+    fact = t["fact_smartphones"]
+    # One fact row pointing at a missing os, one with a null processor key.
+    bad = fact.limit(1).withColumn("os_id", F.lit(999).cast("long")).withColumn(
+        "processor_id", F.lit(None).cast("long")
+    )
+    t["fact_smartphones"] = fact.unionByName(bad)
+    got = {(r[0], r[1], r[2]): r[3] for r in checks.star_integrity(t).collect()}
+    assert got == {
+        ("dim_brand", "brand_id", "primary_key"): 2,
+        ("dim_brand", "brand_name", "unique"): 2,
+        ("fact_smartphones", "smartphone_id", "primary_key"): 2,
+        ("fact_smartphones", "os_id", "foreign_key"): 1,
+        ("fact_smartphones", "processor_id", "foreign_key"): 1,
+    }
