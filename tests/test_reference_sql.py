@@ -79,8 +79,24 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql), ordered=job in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["odd"])
-def test_reports_on_dirty_tables(spark, data_root, name):
-    data = f"{data_root}/{name}"
-    for job, sql in CASES[:21]:
-        assert_same(job(spark, data), duck(data, sql), ordered=job in ORDERED)
+# Jobs that build the star refuse a feed holding null brands or operating systems.
+BUILDS = {
+    jobs.star_rows,
+    jobs.build_warehouse,
+    jobs.build_dimensions,
+    jobs.unused_dimension_members,
+}
+DIRTY = [(job, sql) for job, sql in CASES if job not in BUILDS]
+
+
+@pytest.mark.parametrize("job,sql", DIRTY, ids=[job.__name__ for job, _ in DIRTY])
+def test_jobs_on_dirty_tables(spark, data_root, job, sql):
+    data = f"{data_root}/odd"
+    assert_same(job(spark, data), duck(data, sql), ordered=job in ORDERED)
+
+
+def test_builds_refuse_a_feed_with_null_brands(spark, data_root):
+    from dimwright.plans.star import StagingRejected
+
+    with pytest.raises(StagingRejected):
+        jobs.build_warehouse(spark, f"{data_root}/odd")
