@@ -11,19 +11,29 @@ from pyspark.sql import functions as F
 # executor receives and holds a broadcast side, so the bound keeps a narrow
 # dimension (a few dozen bytes a row) to tens of megabytes.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Session setting that overrides it.
+BROADCAST_ROW_LIMIT_CONF = "spark.dimwright.broadcastRowLimit"
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
+def broadcast_row_limit(df: DataFrame) -> int:
+    """The session's broadcast row limit, or :data:`BROADCAST_ROW_LIMIT`."""
+    value = df.sparkSession.conf.get(BROADCAST_ROW_LIMIT_CONF, None)
+    return int(value) if value else BROADCAST_ROW_LIMIT
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None, rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
 
+    ``limit`` defaults to :func:`broadcast_row_limit`.
     ``rows`` is the row count when the caller already knows it; otherwise
     ``df`` is counted once (cheap for written tables, whose Parquet footers
     hold row counts).  Above the limit the side is left as it is and Spark
     plans a shuffled join, which adaptive execution can still split when
     one key is hot.
     """
+    bound = broadcast_row_limit(df) if limit is None else limit
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if n <= bound else df
 
 
 def lookup_key(
@@ -32,7 +42,7 @@ def lookup_key(
     key: str,
     pairs: Sequence[tuple[str, str]],
     null_safe: bool = False,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_limit: int | None = None,
     dim_rows: int | None = None,
 ) -> DataFrame:
     """Attach ``dim[key]`` to each row of ``df`` whose natural key matches.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimwright.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from dimwright.operators.joins import broadcast_if_small
 
 
 def _any_null(cols: Sequence[str]) -> Column:
@@ -53,7 +53,7 @@ def check_foreign_key(
     parent: DataFrame,
     child_cols: Sequence[str],
     parent_cols: Sequence[str],
-    limit: int = BROADCAST_ROW_LIMIT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Child rows whose non-null key matches no parent row; a null key is legal.
 

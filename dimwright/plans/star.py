@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.columns import all_present
-from dimwright.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, lookup_key
+from dimwright.operators.joins import broadcast_if_small, lookup_key
 from dimwright.operators.keys import dense_ids, positioned, with_dense_ids
 from dimwright.sources.tables import ATTRIBUTE_COLUMNS, STAGING_COLUMNS
 
@@ -208,7 +208,7 @@ STAR_ROW_COLUMNS: list[str] = [
 
 def join_star(
     tables: Mapping[str, DataFrame],
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_limit: int | None = None,
     columns: list[str] | None = None,
 ) -> DataFrame:
     """Attach dimension attributes to the fact rows of a built star.
@@ -274,7 +274,7 @@ def dimension_table(
     numbered: DataFrame,
     dim: Dimension,
     built: Mapping[str, DataFrame],
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_limit: int | None = None,
     sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """One dimension cut from :func:`numbered_members`; a child takes its parent's key."""
@@ -301,7 +301,7 @@ def build_fact(
     rows: DataFrame,
     dimensions: Mapping[str, DataFrame],
     null_safe: bool = False,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_limit: int | None = None,
     sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Fact rows with eight dimension keys and three measures.

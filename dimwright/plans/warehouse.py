@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dimwright.operators.joins import BROADCAST_ROW_LIMIT
 from dimwright.plans.star import (
     DIMENSION_TABLES,
     DIMENSIONS,
@@ -57,7 +56,7 @@ def publish_star(
     dimension_tables: list[str] | None = None,
     fact_table: str | None = FACT_TABLE,
     null_safe: bool = False,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_limit: int | None = None,
 ) -> BuildResult:
     """Build and commit the named dimensions and, optionally, a fact table.
 
@@ -103,7 +102,7 @@ def publish_star(
     return BuildResult(build_id, ordered, {t: written[t] for t in ordered})
 
 
-def build_warehouse(staging: DataFrame, store: TableStore, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> BuildResult:
+def build_warehouse(staging: DataFrame, store: TableStore, broadcast_limit: int | None = None) -> BuildResult:
     """Rebuild all nine tables of the phone star as one committed set."""
     return publish_star(staging, store, broadcast_limit=broadcast_limit)
 
@@ -114,7 +113,7 @@ def open_warehouse(store: TableStore) -> dict[str, DataFrame]:
 
 
 def warehouse_rows(
-    store: TableStore, broadcast_limit: int = BROADCAST_ROW_LIMIT, columns: list[str] | None = None
+    store: TableStore, broadcast_limit: int | None = None, columns: list[str] | None = None
 ) -> DataFrame:
     """The newest warehouse's fact rows joined back to their dimension attributes.
 

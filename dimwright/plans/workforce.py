@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from dimwright.operators.joins import broadcast_if_small
 from dimwright.operators.keys import rank_by
 
 NO_DEPARTMENT = "No Department"
@@ -54,7 +54,7 @@ ABOVE_AVERAGE_SALARY_SQL = """SELECT name, salary FROM employees
 WHERE salary * (SELECT COUNT(salary) FROM employees) > (SELECT SUM(salary) FROM employees)"""
 
 
-def staffed_departments(emp: DataFrame, dept: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def staffed_departments(emp: DataFrame, dept: DataFrame, limit: int | None = None) -> DataFrame:
     """Distinct names of departments with at least one employee."""
     staffed_ids = emp.where(F.col("department_id").isNotNull()).select("department_id").distinct()
     d = _departments(dept, limit)
@@ -69,7 +69,7 @@ STAFFED_DEPARTMENTS_SQL = """SELECT DISTINCT d.name AS department_name
 FROM departments d JOIN employees e ON d.id = e.department_id"""
 
 
-def employee_directory(emp: DataFrame, dept: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def employee_directory(emp: DataFrame, dept: DataFrame, limit: int | None = None) -> DataFrame:
     """Every employee with their department's name, or 'No Department'."""
     d = _departments(dept.select(F.col("id").alias("_dept_id"), F.col("name").alias("_dept_name")), limit)
     assigned = emp.where(F.col("department_id").isNotNull())
@@ -146,7 +146,7 @@ ORDER BY salary DESC NULLS LAST, name NULLS FIRST, id NULLS FIRST LIMIT 3"""
 
 
 def high_paying_departments(
-    emp: DataFrame, dept: DataFrame, above: int | str | Decimal = 50000, limit: int = BROADCAST_ROW_LIMIT
+    emp: DataFrame, dept: DataFrame, above: int | str | Decimal = 50000, limit: int | None = None
 ) -> DataFrame:
     """Departments whose mean salary is strictly above ``above`` (compared exactly)."""
     threshold = F.lit(Decimal(str(above)))
@@ -172,7 +172,7 @@ def _members_of(emp: DataFrame, dept: DataFrame, column: str, value, limit: int)
 
 
 def employees_in_department(
-    emp: DataFrame, dept: DataFrame, dept_name: str | None = "IT", limit: int = BROADCAST_ROW_LIMIT
+    emp: DataFrame, dept: DataFrame, dept_name: str | None = "IT", limit: int | None = None
 ) -> DataFrame:
     """Employees of every department with this exact name."""
     return _members_of(emp, dept, "name", dept_name, limit).select("name", "salary", "joining_date")
@@ -183,7 +183,7 @@ FROM employees e JOIN departments d ON e.department_id = d.id WHERE d.name = 'IT
 
 
 def department_employee_count(
-    emp: DataFrame, dept: DataFrame, dept_name: str | None = "IT", limit: int = BROADCAST_ROW_LIMIT
+    emp: DataFrame, dept: DataFrame, dept_name: str | None = "IT", limit: int | None = None
 ) -> DataFrame:
     """One row: how many employees the departments with this name have (0 if none)."""
     return _members_of(emp, dept, "name", dept_name, limit).agg(F.count(F.lit(1)).alias("employee_count"))
@@ -194,7 +194,7 @@ FROM employees e JOIN departments d ON e.department_id = d.id WHERE d.name = 'IT
 
 
 def employees_in_location(
-    emp: DataFrame, dept: DataFrame, location: str | None = "Dhaka", limit: int = BROADCAST_ROW_LIMIT
+    emp: DataFrame, dept: DataFrame, location: str | None = "Dhaka", limit: int | None = None
 ) -> DataFrame:
     """Employees whose department is at this exact location."""
     return _members_of(emp, dept, "location", location, limit).select(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.operators.joins import BROADCAST_ROW_LIMIT
 from dimwright.operators.quality import (
     check_foreign_key,
     check_primary_key,
@@ -43,7 +42,7 @@ UNION ALL
 SELECT 'employees', id, COUNT(*) FROM employees GROUP BY id HAVING id IS NULL OR COUNT(*) > 1"""
 
 
-def department_foreign_key_check(emp: DataFrame, dept: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def department_foreign_key_check(emp: DataFrame, dept: DataFrame, limit: int | None = None) -> DataFrame:
     """Employees whose non-null department_id matches no department."""
     return check_foreign_key(emp, dept, ["department_id"], ["id"], limit).select("id", "department_id")
 
@@ -69,7 +68,7 @@ UNION ALL SELECT 'departments', id, 'location', CAST(length(location) AS INTEGER
 UNION ALL SELECT 'employees', id, 'name', CAST(length(name) AS INTEGER) FROM employees WHERE length(name) > 50"""
 
 
-def workforce_violations(emp: DataFrame, dept: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def workforce_violations(emp: DataFrame, dept: DataFrame, limit: int | None = None) -> DataFrame:
     """Every broken load rule, one row per offending row: table_name, id, rule."""
 
     def tag(df: DataFrame, table: str, rule: str) -> DataFrame:
@@ -98,7 +97,7 @@ class WorkforceRejected(ValueError):
         super().__init__(f"workforce load rejected: {total} violations")
 
 
-def load_workforce(emp: DataFrame, dept: DataFrame, store: TableStore, limit: int = BROADCAST_ROW_LIMIT) -> dict[str, int]:
+def load_workforce(emp: DataFrame, dept: DataFrame, store: TableStore, limit: int | None = None) -> dict[str, int]:
     """Write departments and employees with their declared types, or fail.
 
     The violations are written once under the checkpoint directory and

@@ -10,7 +10,7 @@ from dimwright.plans.star import DIMENSIONS, StagingRejected, fact_rows
 from dimwright.plans.warehouse import open_warehouse, publish_star, warehouse_rows
 from dimwright.sources.store import TableStore
 from dimwright.sources.tables import read_staging
-from tests.helpers import assert_same
+from tests.helpers import assert_same, plan_text
 from tests.phones import feed, phone
 
 
@@ -167,3 +167,27 @@ def test_integrity_check_reports_injected_violations(spark, scratch):
         ("fact_smartphones", "os_id", "foreign_key"): 1,
         ("fact_smartphones", "processor_id", "foreign_key"): 1,
     }
+
+
+def test_build_without_broadcasts_gives_the_same_star(spark, scratch, sf001):
+    settings = {
+        "spark.dimwright.broadcastRowLimit": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        staging = read_staging(spark, sf001)
+        store = TableStore(spark, f"{scratch}/mart")
+        result = publish_star(staging, store)
+        assert "BroadcastHashJoin" not in plan_text(warehouse_rows(store))
+        assert checks.star_integrity(result.tables).count() == 0
+        assert_same(warehouse_rows(store), fact_rows(staging).toPandas())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
