@@ -171,7 +171,7 @@ FROM fact GROUP BY brand_name HAVING COUNT(*) > 20
 ORDER BY price_speed_correlation DESC NULLS LAST, brand_name"""
 
 
-def performance_ratio(rows: DataFrame) -> F.Column:
+def performance_ratio() -> F.Column:
     """(1.5 x rating + 5 x speed + 2 x RAM + battery / 100) / price; null on a zero or null price."""
     score = (
         F.lit(1.5) * F.col("avg_rating")
@@ -186,7 +186,7 @@ def performance_per_price(rows: DataFrame, k: int = 10) -> DataFrame:
     """The k brands with the highest mean performance per unit of price."""
     return (
         rows.groupBy("brand_name")
-        .agg(F.avg(performance_ratio(rows)).alias("avg_price_performance_ratio"))
+        .agg(F.avg(performance_ratio()).alias("avg_price_performance_ratio"))
         .orderBy(F.col("avg_price_performance_ratio").desc_nulls_last(), F.col("brand_name").asc_nulls_first())
         .limit(k)
     )
@@ -308,7 +308,7 @@ def normalized_features(rows: DataFrame, bounds: DataFrame | None = None) -> Dat
     ignore repeats; the de-duplicating shuffle then runs only once.
     """
     ext = extrema(rows if bounds is None else bounds, list(SCORED_FEATURES))
-    scaled = {name: min_max_scaled(rows, col, ext) for col, name in SCORED_FEATURES.items()}
+    scaled = {name: min_max_scaled(col, ext) for col, name in SCORED_FEATURES.items()}
     out = rows.select("model_name", "brand_name", "price", *[v.alias(k) for k, v in scaled.items()])
     names = list(SCORED_FEATURES.values())
     score = F.col(names[0])
