@@ -82,3 +82,11 @@ def test_fastest_charging_needs_the_flag(spark):
     rows = [phone(model="slow", fast_charging_available=0, fast_charging=200), phone(model="fast", fast_charging=120)]
     got = catalogue.fastest_charging(rows_of(spark, rows)).collect()
     assert [r["model_name"] for r in got] == ["fast"]
+
+
+def test_min_max_normalize_scales_to_unit_range(spark):
+    from dimwright.operators.scaling import min_max_normalize
+
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, None), (4, 30)], "id int, v int")
+    got = {r["id"]: r["v_scaled"] for r in min_max_normalize(df, ["v"], ["v_scaled"]).collect()}
+    assert got == {1: 0.0, 2: 0.5, 3: None, 4: 1.0}
