@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimwright.llm import packing, simhash, token_shards
+from dimwright.llm import language, line_quality, packing, simhash, token_shards
 from dimwright.llm.tokens import tokenizer_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -37,3 +37,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and name its group of near copies."""
     groups = simhash.near_duplicates(table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its lines."""
+    return line_quality.line_quality(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, learned from three quarters of the labelled documents.
+
+    ``held_out`` marks the other quarter, on which accuracy can be measured.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = table(spark, data_dir, "documents")
+    samples = language.language_samples(documents.where(~held_out))
+    found = language.identify_language(documents, samples)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

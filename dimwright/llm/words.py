@@ -100,3 +100,15 @@ def split_words(texts: pa.Array, extra_cut=None) -> Words:
         codes=encoded.indices.to_numpy(),
         distinct=encoded.dictionary,
     )
+
+
+def sum_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` between each two neighbouring ``bounds``."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[bounds])
+
+
+def byte_mask(characters: str) -> np.ndarray:
+    """For each byte value, whether it is one of these ASCII characters."""
+    mask = np.zeros(256, dtype=bool)
+    mask[[ord(c) for c in characters]] = True
+    return mask
