@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimwright.llm import language, line_quality, packing, simhash, token_shards
+from dimwright.llm import decontaminate, language, line_quality, line_templates, packing, simhash, token_shards
 from dimwright.llm.tokens import tokenizer_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -54,3 +54,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = language.language_samples(documents.where(~held_out))
     found = language.identify_language(documents, samples)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document has."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(documents)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontaminate.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

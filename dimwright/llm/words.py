@@ -74,14 +74,14 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
 
-def split_words(texts: pa.Array, extra_cut=None) -> Words:
+def split_words(texts: pa.Array, extra_cut=None, between: np.ndarray = SPACE) -> Words:
     """Cut every text of the batch into words.
 
     ``extra_cut`` may take the bytes and return a mask of positions at which
-    a further word starts.
+    a further word starts; ``between`` marks the bytes that separate words.
     """
     data, bounds = text_bytes(texts)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[1:-1] = ~inside[:-1]
     first[bounds] = True
