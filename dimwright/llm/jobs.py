@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimwright.llm import decontaminate, language, line_quality, line_templates, packing, simhash, token_shards
+from dimwright.llm import decontaminate, language, line_quality, line_templates, packing, simhash, token_shards, warc
+from dimwright.llm.token_rollup import TokenRollup, count_tokens
 from dimwright.llm.tokens import tokenizer_path
+from dimwright.session import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -65,3 +67,28 @@ def without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives and list what the archives hold."""
+    prefix = "urn:page:"
+    records = warc.read_archives(warc.write_archives(table(spark, data_dir, "pages"), prefix))
+    number = lambda c: F.substring(c, len(prefix) + 1, 20).try_cast("long").alias(c)
+    return records.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"), "path", "offset"
+    )
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals of the corpus after cleaning, kept by changes to those of the raw corpus.
+
+    The first batch counts all documents as they are.  The second one deletes
+    those that fail the quality rules and revises the others, whose failing
+    lines are gone.
+    """
+    documents, path = table(spark, data_dir, "documents"), tokenizer_path(WORD_VOCABULARY)
+    rollup = TokenRollup(spark, scratch_path(spark, "token-rollup"))
+    rollup.apply("raw", count_tokens(documents, path, WORD_VOCABULARY))
+    clean = line_quality.keep_good_documents(documents)
+    rollup.apply("clean", count_tokens(clean, path, WORD_VOCABULARY), deleted=documents.select("doc_id"))
+    return rollup.totals()
