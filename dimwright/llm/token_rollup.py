@@ -14,6 +14,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +49,12 @@ class TokenRollup:
 
     def _commits(self) -> dict[str, str]:
         """The folder that counts for each committed batch: of several, the first by name."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/commits")
-        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        try:
+            rows = self.spark.read.schema(COMMITS).parquet(f"{self.folder}/commits")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
-        rows = self.spark.read.schema(COMMITS).parquet(f"{self.folder}/commits")
         return {r.batch_id: r.folder for r in rows.groupBy("batch_id").agg(F.min("folder").alias("folder")).collect()}
 
     def _entries(self) -> DataFrame:
