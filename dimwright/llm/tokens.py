@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from dimwright.llm.words import split_words
 
 #: Words whose ids a worker keeps; beyond it, the store starts anew.
-MAX_KEPT_WORDS = 1_200_000
+MAX_KEPT_WORDS = 400_000
 #: Plain words handed to the tokenizer in one string.
 WORDS_PER_CALL = 2_000
 

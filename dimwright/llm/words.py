@@ -19,7 +19,7 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
 #: Text handled at a time, which bounds a task's memory whatever its batch size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches, column: str = "text", max_bytes: int = SLICE_BYTES):
@@ -32,6 +32,7 @@ def text_slices(batches, column: str = "text", max_bytes: int = SLICE_BYTES):
             end = max(begin + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
