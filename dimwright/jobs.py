@@ -238,25 +238,33 @@ def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
-    if "RocksDB" not in (spark.conf.get(key, "") or ""):
+    if spark.conf.get(key, None) is None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+def _staging_glob(data_dir: str) -> str:
+    """Matches the table whether it is one file or a folder of part files; a file stream takes no plain file path."""
+    return f"{data_dir}/{{smartphones.parquet}}"
+
+
 def fact_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staging table into an append-only fact-row table; return that table."""
+    """Stream the staging table into an append-only fact-row table; return that table.
+
+    A later run over the same ``data_dir`` reads only files that are new.
+    """
     _use_rocksdb(spark)
-    folder = ingest.new_stream_folder(warehouse_root(spark), "fact_rows")
-    stream = ingest.stream_staging(spark, data_dir, pattern="smartphones.parquet")
+    folder = ingest.stream_folder(warehouse_root(spark), "fact_rows", data_dir)
+    stream = ingest.stream_staging(spark, _staging_glob(data_dir))
     query = ingest.stream_fact_rows(stream, f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    return ingest.read_fact_rows(spark, f"{folder}/table")
 
 
 def brand_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staging table into a running brand summary; return its newest snapshot."""
     _use_rocksdb(spark)
-    folder = ingest.new_stream_folder(warehouse_root(spark), "brand_summary")
-    stream = ingest.stream_staging(spark, data_dir, pattern="smartphones.parquet")
+    folder = ingest.stream_folder(warehouse_root(spark), "brand_summary", data_dir)
+    stream = ingest.stream_staging(spark, _staging_glob(data_dir))
     query = ingest.brand_summary_stream(stream, f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
     return ingest.read_brand_summary(spark, f"{folder}/table")

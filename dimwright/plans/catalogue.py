@@ -356,18 +356,18 @@ SELECT model_name, brand_name, composite_score, price, value_score FROM n
 ORDER BY composite_score DESC NULLS LAST, model_name NULLS FIRST, brand_name NULLS FIRST, price NULLS FIRST
 LIMIT 5"""
 
-# Relative standard deviation asked of the distinct-count sketch; the
-# estimate stays within five times this of the exact count.
-MODELS_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's buckets.  This many keep
+# small brands exact and large ones within a few percent.
+MODELS_LG_BUCKETS = 14
 
 
-def approx_models_per_brand(staging: DataFrame, rsd: float = MODELS_RSD) -> DataFrame:
+def approx_models_per_brand(staging: DataFrame, lg_buckets: int = MODELS_LG_BUCKETS) -> DataFrame:
     """Estimated distinct model names per brand (a mergeable sketch) and exact staging rows."""
     return (
         staging.where(F.col("brand_name").isNotNull())
         .groupBy("brand_name")
         .agg(
-            F.approx_count_distinct("model", rsd).cast("double").alias("models_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("model", lg_buckets)).cast("double").alias("models_estimate"),
             F.count(F.lit(1)).alias("staging_rows"),
         )
     )

@@ -19,7 +19,7 @@ the feed) is joined with a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -123,28 +123,19 @@ class StagingRejected(ValueError):
         super().__init__(f"staging rejected: {detail}")
 
 
-def staging_rule_columns() -> dict[str, F.Column]:
-    """Per load rule, a boolean column that is true on a breaking row."""
+def staging_rule_columns(columns: Collection[str] = tuple(TEXT_LIMITS)) -> dict[str, F.Column]:
+    """Per load rule on one of ``columns``, a boolean column that is true on a breaking row."""
     rules: dict[str, F.Column] = {}
-    for c in REQUIRED_COLUMNS:
+    for c in [c for c in REQUIRED_COLUMNS if c in columns]:
         rules[f"null_{c}"] = F.col(c).isNull()
-    for c, limit in TEXT_LIMITS.items():
+    for c, limit in [(c, n) for c, n in TEXT_LIMITS.items() if c in columns]:
         rules[f"long_{c}"] = F.coalesce(F.char_length(c) > limit, F.lit(False))
     return rules
 
 
-def rule_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
-    """One row: for each load rule, the rows breaking it.
-
-    With ``weight``, each row counts as that many rows (for distinct rows
-    carrying their number of copies).
-    """
-    rules = staging_rule_columns()
-    if weight is None:
-        aggs = [F.count_if(cond).alias(name) for name, cond in rules.items()]
-    else:
-        aggs = [F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).alias(name) for name, cond in rules.items()]
-    return df.agg(*aggs)
+def rule_counts(df: DataFrame, columns: Collection[str] = tuple(TEXT_LIMITS)) -> DataFrame:
+    """One row: for each load rule on one of ``columns``, the rows breaking it."""
+    return df.agg(*[F.count_if(cond).alias(name) for name, cond in staging_rule_columns(columns).items()])
 
 
 def staging_violations(staging: DataFrame) -> DataFrame:
@@ -158,13 +149,15 @@ def staging_violations(staging: DataFrame) -> DataFrame:
     return stacked.where(F.col("violations") > 0)
 
 
-def validate_staging(staging: DataFrame, weight: str | None = None) -> None:
-    """Raise :class:`StagingRejected` when any load rule is broken.
+def validate_staging(staging: DataFrame, columns: Collection[str] = tuple(TEXT_LIMITS)) -> None:
+    """Raise :class:`StagingRejected` when any load rule on one of ``columns`` is broken.
 
-    One aggregate over the four checked columns; the single result row is
-    all that reaches the driver.
+    One aggregate over the checked columns; the single result row is all
+    that reaches the driver.
     """
-    row = rule_counts(staging, weight).first()
+    if not columns:
+        return
+    row = rule_counts(staging, columns).first()
     broken = {k: int(v) for k, v in row.asDict().items() if v}
     if broken:
         raise StagingRejected(broken)
@@ -250,8 +243,11 @@ def numbered_members(rows: DataFrame, dims: list[Dimension]) -> DataFrame:
     once for all dimensions; ``_gid`` tells the dimensions apart and
     ``_member_id`` is the key.  The members are written once under the
     checkpoint directory before numbering, so every dimension cut from them
-    sees the same ids.
+    sees the same ids.  Columns that none of ``dims`` has are not read.
     """
+    used = {c for d in dims for c in d.staging_columns}
+    types = {f.name: f.dataType for f in rows.schema}
+    rows = rows.select(*[c if c in used else F.lit(None).cast(types[c]).alias(c) for c in MEMBER_COLUMNS])
     members = rows.groupingSets([d.staging_columns for d in dims], *MEMBER_COLUMNS).agg(
         F.grouping_id().alias("_gid")
     )

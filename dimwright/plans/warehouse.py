@@ -1,8 +1,8 @@
 """Jobs that write the star schema into a :class:`~dimwright.sources.store.TableStore`.
 
-A build writes the distinct staging rows once under the checkpoint directory,
-validates them (nothing reaches the store when a load rule is broken),
-numbers the members of all dimensions in one grouping-sets pass, writes the
+A build validates the feed (nothing reaches the store when a load rule is
+broken), writes its distinct rows once under the checkpoint directory when
+there is a fact table to build, numbers the members of all dimensions in one grouping-sets pass, writes the
 dimensions into a new build folder, reads
 them back for the fact lookups, writes the fact table, and only then commits
 the whole set.  A reader therefore never pairs a fact table with dimensions
@@ -33,6 +33,9 @@ from dimwright.plans.star import (
 )
 from dimwright.sources.store import TableStore, new_build_id
 
+# What a dimension built by itself asks of the feed; a whole set of tables asks for every load rule.
+CHECKED_COLUMNS = {"dim_brand": ("brand_name",), "dim_os": ("os",)}
+
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -64,6 +67,7 @@ def publish_star(
     parent along.  A fact table always brings all eight dimensions, since
     its keys point into them.  ``null_safe`` builds the fact table in which
     a missing attribute matches the dimension member holding a null.
+    Dimensions named without a fact table answer for their own columns only.
     """
     wanted = list(DIMENSION_TABLES if (dimension_tables is None or fact_table) else dimension_tables)
     for t in list(wanted):
@@ -71,8 +75,12 @@ def publish_star(
         if parent and parent not in wanted:
             wanted.append(parent)
 
-    rows = positioned_rows(staging)
-    validate_staging(rows, weight="copies")
+    if dimension_tables is None or fact_table:
+        validate_staging(staging)
+    else:
+        validate_staging(staging, [c for t in wanted for c in CHECKED_COLUMNS.get(t, ())])
+    # Members need no copy of the feed; a fact table numbers its distinct rows.
+    rows = positioned_rows(staging) if fact_table else staging
     numbered = numbered_members(rows, [d for d in DIMENSIONS if d.table in wanted])
     build_id = new_build_id()
     written: dict[str, DataFrame] = {}

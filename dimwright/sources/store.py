@@ -54,7 +54,7 @@ class TableStore:
     def commit(self, build_id: str, counts: Mapping[str, int]) -> None:
         """Make the staged tables of ``build_id`` visible to readers, all at once."""
         record = self.spark.createDataFrame(
-            [(build_id, list(counts), dict(counts), datetime.datetime.now(datetime.UTC).isoformat())],
+            [(build_id, list(counts), dict(counts), datetime.datetime.now(datetime.UTC).isoformat(timespec="microseconds"))],
             _COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{build_id}")
@@ -84,7 +84,7 @@ class TableStore:
         for name in wanted:
             cond = cond & F.array_contains("tables", name)
         try:
-            row = self._commits().where(cond).agg(F.max("build_id").alias("b")).first()
+            row = self._commits().where(cond).agg(F.max_by("build_id", F.struct("committed_at", "build_id")).alias("b")).first()
         except AnalysisException as missing:
             raise LookupError(f"nothing committed under {self.root}") from missing
         if row is None or row["b"] is None:

@@ -11,11 +11,13 @@ feed, so no watermark can bound that state.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from dimwright.functions.columns import all_present
 from dimwright.sources.tables import ATTRIBUTE_COLUMNS, STAGING_SCHEMA
@@ -23,15 +25,14 @@ from dimwright.sources.tables import ATTRIBUTE_COLUMNS, STAGING_SCHEMA
 
 def stream_staging(
     spark: SparkSession,
-    source_dir: str,
-    pattern: str = "*.parquet",
+    source: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Staging rows as a stream of the Parquet files in ``source_dir`` matching ``pattern``."""
-    reader = spark.readStream.schema(STAGING_SCHEMA).option("pathGlobFilter", pattern)
+    """Staging rows as a stream of the Parquet files that ``source``, a path or glob, matches or holds."""
+    reader = spark.readStream.schema(STAGING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def _new_fact_rows(stream: DataFrame) -> DataFrame:
@@ -85,8 +86,15 @@ def brand_summary_stream(stream: DataFrame, sink_path: str, checkpoint_path: str
     return writer.start()
 
 
+def read_fact_rows(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The table kept by :func:`stream_fact_rows`, empty as long as no row has come."""
+    names = {"model": "model_name", "five_g_or_not": "is_5G"}
+    schema = StructType([StructField(names.get(f.name, f.name), f.dataType) for f in STAGING_SCHEMA])
+    return spark.read.schema(schema).parquet(sink_path)
+
+
 def read_brand_summary(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The newest snapshot written by :func:`brand_summary_stream`."""
+    """The newest snapshot written by :func:`brand_summary_stream`; fails when there is none."""
     snaps = spark.read.parquet(sink_path)
     latest = snaps.agg(F.max("batch")).scalar()
     newest = snaps.where(F.col("batch") == latest)
@@ -98,6 +106,6 @@ def read_brand_summary(spark: SparkSession, sink_path: str) -> DataFrame:
     )
 
 
-def new_stream_folder(root: str, name: str) -> str:
-    """A fresh folder for one stream's sink and checkpoint."""
-    return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+def stream_folder(root: str, name: str, source: str) -> str:
+    """The folder of one stream's sink and checkpoint: the same for the same source, so that a new run resumes."""
+    return f"{root.rstrip('/')}/streams/{name}-{hashlib.sha256(source.encode()).hexdigest()[:24]}"

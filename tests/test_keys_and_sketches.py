@@ -9,6 +9,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
+import pytest
 from dimwright.operators.keys import rank_by, with_dense_ids
 from dimwright.plans import catalogue, staging
 from dimwright.plans.star import fact_rows
@@ -39,8 +40,9 @@ def test_rank_matches_brute_force_with_a_hot_value(spark):
         assert got[i] == want
 
 
-def test_distinct_model_estimates_within_five_percent(spark, sf001):
-    st = read_staging(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_distinct_model_estimates_within_five_percent(spark, data_root, folder):
+    st = read_staging(spark, f"{data_root}/{folder}")
     est = {r[0]: (r[1], r[2]) for r in catalogue.approx_models_per_brand(st).collect()}
     exact = collections.defaultdict(set)
     rows = collections.Counter()

@@ -38,17 +38,11 @@ CASES = [
     (jobs.unused_dimension_members, checks.UNUSED_DIMENSION_MEMBERS_SQL),
     (jobs.fact_stream_ingest, STAR_ROWS_SQL),
     (jobs.brand_summary_stream, catalogue.BRAND_SUMMARY_SQL),
-    (jobs.employees_in_location, workforce.EMPLOYEES_IN_LOCATION_SQL),
     (jobs.department_salary_summary, workforce.DEPARTMENT_SALARY_SUMMARY_SQL),
     (jobs.location_headcount, workforce.LOCATION_HEADCOUNT_SQL),
     (jobs.above_average_salary, workforce.ABOVE_AVERAGE_SALARY_SQL),
-    (jobs.staffed_departments, workforce.STAFFED_DEPARTMENTS_SQL),
-    (jobs.employee_directory, workforce.EMPLOYEE_DIRECTORY_SQL),
-    (jobs.department_headcount, workforce.DEPARTMENT_HEADCOUNT_SQL),
     (jobs.top_paid_employees, workforce.TOP_PAID_EMPLOYEES_SQL),
     (jobs.high_paying_departments, workforce.HIGH_PAYING_DEPARTMENTS_SQL),
-    (jobs.employees_in_department, workforce.EMPLOYEES_IN_DEPARTMENT_SQL),
-    (jobs.department_employee_count, workforce.DEPARTMENT_EMPLOYEE_COUNT_SQL),
     (jobs.salary_ranking, workforce.SALARY_RANKING_SQL),
     (jobs.primary_key_check, workforce_load.PRIMARY_KEY_CHECK_SQL),
     (jobs.department_foreign_key_check, workforce_load.DEPARTMENT_FOREIGN_KEY_CHECK_SQL),

@@ -1,4 +1,4 @@
-"""Workforce reports on the ten-employee seed, with answers worked out by hand."""
+"""Workforce reports on a small seed made up for these tests, with answers worked out by hand."""
 
 from __future__ import annotations
 
@@ -10,32 +10,32 @@ import pytest
 from dimwright.plans import workforce
 from dimwright.sources.tables import DEPARTMENTS_SCHEMA, EMPLOYEES_SCHEMA
 
+# Two departments share a name, one has nobody, and one has a mean of exactly 50,000.
 DEPARTMENTS = [
-    (1, "HR", "Dhaka"),
-    (2, "Finance", "Chittagong"),
-    (3, "IT", "Dhaka"),
-    (4, "Marketing", "Sylhet"),
-    (5, "Operations", "Rajshahi"),
+    (10, "Research", "Pune"),
+    (20, "Support", "Oslo"),
+    (30, "Support", "Pune"),
+    (40, "Legal", "Oslo"),
+    (50, "Archive", None),
 ]
 
-# Ten employees; names are placeholders.
+# Salaries tie, one is missing, one employee has no department and one an unknown one.
 EMPLOYEES = [
-    (1, "e1", 1, "40000", "2020-01-15"),
-    (2, "e2", 2, "55000", "2019-05-20"),
-    (3, "e3", 3, "60000", "2018-03-10"),
-    (4, "e4", 3, "45000", "2021-07-25"),
-    (5, "e5", 4, "35000", "2022-09-12"),
-    (6, "e6", 2, "50000", "2020-11-01"),
-    (7, "e7", None, "30000", "2023-02-15"),
-    (8, "e8", 5, "47000", "2021-06-10"),
-    (9, "e9", 1, "52000", "2019-12-20"),
-    (10, "e10", 4, "40000", "2020-08-05"),
+    (101, "ana", 10, "72000.50"),
+    (102, "ben", 10, "48000.00"),
+    (103, "cai", 20, "50000.00"),
+    (104, "dee", 20, "50000.00"),
+    (105, "eli", 30, "51000.00"),
+    (106, "fay", 30, None),
+    (107, "gus", None, "90000.00"),
+    (108, "hal", 77, "12000.00"),
+    (109, "ivy", 40, "12000.00"),
 ]
 
 
 @pytest.fixture(scope="module")
 def emp(spark):
-    rows = [(i, n, d, Decimal(s), datetime.date.fromisoformat(j)) for i, n, d, s, j in EMPLOYEES]
+    rows = [(i, n, d, s and Decimal(s), datetime.date(2020, 1, i - 100)) for i, n, d, s in EMPLOYEES]
     return spark.createDataFrame(rows, EMPLOYEES_SCHEMA)
 
 
@@ -49,81 +49,56 @@ def names(df, col="name"):
 
 
 def test_above_average_salary(emp):
-    assert names(workforce.above_average_salary(emp)) == sorted(["e2", "e3", "e6", "e8", "e9"])
+    assert names(workforce.above_average_salary(emp)) == ["ana", "cai", "dee", "eli", "gus"]
 
 
 def test_staffed_departments(emp, dept):
-    got = names(workforce.staffed_departments(emp, dept), "department_name")
-    assert got == sorted(["HR", "Finance", "IT", "Marketing", "Operations"])
+    assert names(workforce.staffed_departments(emp, dept), "department_name") == ["Legal", "Research", "Support"]
 
 
 def test_employee_directory(emp, dept):
     rows = {r["name"]: r["department_name"] for r in workforce.employee_directory(emp, dept).collect()}
-    assert len(rows) == 10
-    assert [n for n, d in rows.items() if d == "No Department"] == ["e7"]
+    assert len(rows) == 9
+    assert sorted(n for n, d in rows.items() if d == "No Department") == ["gus", "hal"]
+    assert rows["fay"] == "Support"
 
 
 def test_department_headcount(emp, dept):
-    got = {r[0]: r[1] for r in workforce.department_headcount(emp, dept).collect()}
-    assert got == {"HR": 2, "Finance": 2, "IT": 2, "Marketing": 2, "Operations": 1}
+    got = sorted(tuple(r) for r in workforce.department_headcount(emp, dept).collect())
+    assert got == [("Archive", 0), ("Legal", 1), ("Research", 2), ("Support", 2), ("Support", 2)]
 
 
 def test_top_paid_employees(emp):
-    got = [(r["name"], int(r["salary"])) for r in workforce.top_paid_employees(emp).collect()]
-    assert sorted(got) == sorted([("e3", 60000), ("e2", 55000), ("e9", 52000)])
+    got = [(r["name"], r["salary"]) for r in workforce.top_paid_employees(emp).collect()]
+    assert got == [("gus", Decimal("90000.00")), ("ana", Decimal("72000.50")), ("eli", Decimal("51000.00"))]
 
 
 def test_high_paying_departments(emp, dept):
-    got = {r[0]: r[1] for r in workforce.high_paying_departments(emp, dept).collect()}
-    assert got == {"Finance": 52500.0, "IT": 52500.0}
+    got = sorted(tuple(r) for r in workforce.high_paying_departments(emp, dept).collect())
+    assert got == [("Research", 60000.25), ("Support", 51000.0)]
 
 
 def test_employees_in_department(emp, dept):
-    assert names(workforce.employees_in_department(emp, dept, "IT")) == ["e3", "e4"]
-    assert workforce.department_employee_count(emp, dept, "IT").collect()[0][0] == 2
+    assert names(workforce.employees_in_department(emp, dept, "Support")) == ["cai", "dee", "eli", "fay"]
+    assert workforce.department_employee_count(emp, dept, "Support").collect()[0][0] == 4
 
 
-def test_salary_ranking(emp):
-    got = {r["name"]: r["salary_rank"] for r in workforce.salary_ranking(emp).collect()}
-    assert got == {"e3": 1, "e2": 2, "e9": 3, "e6": 4, "e8": 5, "e4": 6, "e1": 7, "e10": 7, "e5": 9, "e7": 10}
+def test_employees_in_location(emp, dept):
+    got = sorted((r["name"], r["department"]) for r in workforce.employees_in_location(emp, dept, "Pune").collect())
+    assert got == [("ana", "Research"), ("ben", "Research"), ("eli", "Support"), ("fay", "Support")]
 
 
-def test_employees_in_location(emp, dept):
-    got = sorted((r["name"], r["department"]) for r in workforce.employees_in_location(emp, dept, "Dhaka").collect())
-    assert got == [("e1", "HR"), ("e3", "IT"), ("e4", "IT"), ("e9", "HR")]
+def test_salary_ranking(emp):
+    got = {r["name"]: r["salary_rank"] for r in workforce.salary_ranking(emp).collect()}
+    assert got == {"gus": 1, "ana": 2, "eli": 3, "cai": 4, "dee": 4, "ben": 6, "hal": 7, "ivy": 7, "fay": 9}
 
 
 def test_unknown_or_null_department_name(emp, dept):
-    for name in ("Nowhere", None, "it"):
+    for name in ("Nowhere", None, "support"):
         assert workforce.employees_in_department(emp, dept, name).count() == 0
         assert workforce.department_employee_count(emp, dept, name).collect()[0][0] == 0
 
 
-def test_departments_sharing_a_name(spark, emp):
-    dept = spark.createDataFrame(DEPARTMENTS + [(6, "IT", "Sylhet"), (7, "Empty", "Dhaka")], DEPARTMENTS_SCHEMA)
-    extra = spark.createDataFrame(
-        [(11, "e11", 6, Decimal("50000"), None)], EMPLOYEES_SCHEMA
-    )
-    staff = emp.unionByName(extra)
-    assert names(workforce.staffed_departments(staff, dept), "department_name").count("IT") == 1
-    heads = [r for r in workforce.department_headcount(staff, dept).collect() if r[0] == "IT"]
-    assert sorted(r[1] for r in heads) == [1, 2]
-    assert workforce.department_employee_count(staff, dept, "IT").collect()[0][0] == 3
-    empty = [r for r in workforce.department_headcount(staff, dept).collect() if r[0] == "Empty"]
-    assert empty[0][1] == 0
-    assert "Empty" not in names(workforce.high_paying_departments(staff, dept), "department_name")
-
-
-def test_mean_of_exactly_the_threshold_is_excluded(spark, dept):
-    staff = spark.createDataFrame(
-        [(1, "a", 1, Decimal("50000.00"), None), (2, "b", 1, Decimal("50000.00"), None),
-         (3, "c", 2, Decimal("50000.01"), None)],
-        EMPLOYEES_SCHEMA,
-    )
-    got = names(workforce.high_paying_departments(staff, dept), "department_name")
-    assert got == ["Finance"]
-
-
 def test_null_salaries_rank_last_and_share_a_rank(spark):
     staff = spark.createDataFrame(
         [(1, "a", None, Decimal("10"), None), (2, "b", None, None, None), (3, "c", None, None, None),
