@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dimwright.llm.tokens import encoder
 from dimwright.llm.words import text_slices
+from dimwright.session import materialize
 
 GROUP = ["source", "lang", "tokenizer"]
 ENTRIES = "doc_id long, source string, lang string, tokenizer string, documents long, tokens long"
@@ -75,6 +76,8 @@ class TokenRollup:
         """
         if batch_id in self._commits():
             return False
+        if counted is not None:  # read twice below, and costly to count
+            counted = materialize(counted.select("doc_id", *GROUP, "tokens"), "counted-documents")
         changed = [part.select(F.col("doc_id").cast("long").alias("doc_id")) for part in (counted, deleted) if part is not None]
         entries = []
         if changed:
