@@ -7,9 +7,9 @@ import math
 import random
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
-import pytest
 from dimwright.operators.keys import rank_by, with_dense_ids
 from dimwright.plans import catalogue, staging
 from dimwright.plans.star import fact_rows
