@@ -94,6 +94,12 @@ def _fold(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
 
+@F.pandas_udf(T.StringType())
+def trim_text(values: pd.Series) -> pd.Series:
+    """Drop white space of any kind at both ends, as :func:`fold_text` does."""
+    return values.map(str.strip, na_action="ignore")
+
+
 @F.pandas_udf(T.StringType())
 def fold_text(values: pd.Series) -> pd.Series:
     """Trim, decompose to NFKD, drop combining marks, lower-case.

@@ -3,28 +3,31 @@
 ``data_dir`` is the folder that holds the input tables as
 ``<name>.parquet`` (``smartphones``, ``employees``, ``departments``).  Jobs
 that write keep their tables under :func:`dimwright.session.warehouse_root`:
-the phone star in ``phone_mart/``, the workforce tables in ``workforce/`` and
+the phone star in ``phone_mart/`` (a folder per input), the workforce tables in ``workforce/`` and
 streams in ``streams/``.  Every job returns a DataFrame; nothing is collected
 to the driver except single summary rows and row counts.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dimwright.plans import catalogue, checks, staging, workforce, workforce_load
+from dimwright.plans import catalogue, checks, pricing, staging, stored_reports, workforce, workforce_load
 from dimwright.plans.star import complete_rows, fact_rows
-from dimwright.plans.warehouse import publish_star, warehouse_rows
+from dimwright.plans.warehouse import open_warehouse, publish_star, warehouse_rows
 from dimwright.session import warehouse_root
-from dimwright.sources.store import TableStore
+from dimwright.sources.store import TableStore, new_build_id
 from dimwright.sources.tables import read_departments, read_employees, read_staging
 from dimwright.streaming import ingest
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def phone_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, f"{warehouse_root(spark)}/phone_mart")
+def phone_store(spark: SparkSession, source: str) -> TableStore:
+    """The star built from one input folder; other folders have stores of their own."""
+    return TableStore(spark, f"{warehouse_root(spark)}/phone_mart/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}")
 
 
 def workforce_store(spark: SparkSession) -> TableStore:
@@ -47,7 +50,7 @@ def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_rated_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.top_rated_phones(_rows(spark, data_dir))
+    return catalogue.top_rated_phones(complete_rows(read_staging(spark, data_dir)), repeats=True)
 
 
 def price_by_brand_os(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def ram_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fastest_charging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.fastest_charging(_rows(spark, data_dir))
+    return catalogue.fastest_charging(complete_rows(read_staging(spark, data_dir)), repeats=True)
 
 
 def rating_by_brand_5g(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +99,7 @@ def normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def composite_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    staging_rows = read_staging(spark, data_dir)
-    return catalogue.composite_ranking(fact_rows(staging_rows), bounds=complete_rows(staging_rows))
+    return catalogue.composite_ranking(complete_rows(read_staging(spark, data_dir)), repeats=True)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +130,15 @@ def approx_models_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.approx_models_per_brand(read_staging(spark, data_dir))
 
 
+def fair_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.fair_price(_rows(spark, data_dir))
+
+
+def best_phone_per_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging_rows = read_staging(spark, data_dir)
+    return pricing.best_phone_per_budget(fact_rows(staging_rows), bounds=complete_rows(staging_rows))
+
+
 # Staging reports ----------------------------------------------------------------------
 
 
@@ -151,21 +162,32 @@ def staging_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.staging_check(read_staging(spark, data_dir))
 
 
+def conform_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the listings with one spelling per name to a new folder and return them.
+
+    The folder holds them as ``smartphones.parquet``, so it can serve as the
+    ``data_dir`` of the other jobs.
+    """
+    folder = f"{warehouse_root(spark)}/conformed/{new_build_id()}"
+    staging.conform_names(read_staging(spark, data_dir)).write.parquet(f"{folder}/smartphones.parquet")
+    return read_staging(spark, folder)
+
+
 # Star-schema builds -------------------------------------------------------------------
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and commit all nine tables; returns their row counts."""
-    return publish_star(read_staging(spark, data_dir), phone_store(spark)).counts_frame(spark)
+    return publish_star(read_staging(spark, data_dir), phone_store(spark, data_dir)).counts_frame(spark)
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and commit the eight dimensions; returns their row counts."""
-    return publish_star(read_staging(spark, data_dir), phone_store(spark), fact_table=None).counts_frame(spark)
+    return publish_star(read_staging(spark, data_dir), phone_store(spark, data_dir), fact_table=None).counts_frame(spark)
 
 
 def _dimension(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    result = publish_star(read_staging(spark, data_dir), phone_store(spark), dimension_tables=[table], fact_table=None)
+    result = publish_star(read_staging(spark, data_dir), phone_store(spark, data_dir), dimension_tables=[table], fact_table=None)
     return result.tables[table]
 
 
@@ -203,36 +225,47 @@ def dim_os(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_smartphones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse and return its fact table."""
-    return publish_star(read_staging(spark, data_dir), phone_store(spark)).tables["fact_smartphones"]
+    return publish_star(read_staging(spark, data_dir), phone_store(spark, data_dir)).tables["fact_smartphones"]
 
 
 def fact_smartphones_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build dimensions and the fact table in which nulls match null members."""
     result = publish_star(
-        read_staging(spark, data_dir), phone_store(spark), fact_table="fact_smartphones_null_safe", null_safe=True
+        read_staging(spark, data_dir), phone_store(spark, data_dir), fact_table="fact_smartphones_null_safe", null_safe=True
     )
     return result.tables["fact_smartphones_null_safe"]
 
 
 def star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse, then join its fact table back to the dimensions."""
-    store = phone_store(spark)
+    store = phone_store(spark, data_dir)
     publish_star(read_staging(spark, data_dir), store)
     return warehouse_rows(store)
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse and check its keys; a correct build returns no rows."""
-    result = publish_star(read_staging(spark, data_dir), phone_store(spark))
+    result = publish_star(read_staging(spark, data_dir), phone_store(spark, data_dir))
     return checks.star_integrity(result.tables)
 
 
 def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse and count, per dimension, members no fact row uses."""
-    result = publish_star(read_staging(spark, data_dir), phone_store(spark))
+    result = publish_star(read_staging(spark, data_dir), phone_store(spark, data_dir))
     return checks.unused_members(result.tables)
 
 
+def reports_over_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All catalogue reports over the newest committed build; builds the warehouse if there is none."""
+    store = phone_store(spark, data_dir)
+    try:
+        tables = open_warehouse(store)
+    except LookupError:
+        publish_star(read_staging(spark, data_dir), store)
+        tables = open_warehouse(store)
+    return stored_reports.stored_reports(tables)
+
+
 # Streams ------------------------------------------------------------------------------
 
 
@@ -293,6 +326,10 @@ def department_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.department_salary_summary(*_workforce(spark, data_dir))
 
 
+def department_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workforce.department_growth(*_workforce(spark, data_dir))
+
+
 def location_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.location_headcount(*_workforce(spark, data_dir))
 

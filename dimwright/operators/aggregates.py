@@ -20,6 +20,19 @@ def correlation(x: str | Column, y: str | Column) -> Column:
     )
 
 
+def leading_rows(df: DataFrame, key: Column, k: int) -> DataFrame:
+    """The distinct rows among which are the ``k`` with the greatest ``key``, repeats in ``df`` not counted.
+
+    The k greatest distinct keys belong to at least k distinct rows, so rows
+    below the last of them can go before anything is de-duplicated: only the
+    keys and the few leading rows are shuffled, not the table.  ``key`` is a
+    struct, in which nulls come last.  All rows stay if there are fewer keys.
+    """
+    keyed = df.withColumn("_key", key)
+    keys = keyed.select("_key").distinct().orderBy(F.col("_key").desc()).limit(k)
+    return keyed.where(F.col("_key") >= keys.agg(F.min("_key")).scalar()).drop("_key").dropDuplicates()
+
+
 def most_frequent(df: DataFrame, column: str | Column, name: str, count_name: str) -> DataFrame:
     """The commonest value of ``column`` (null is a value too) and its count.
 

@@ -49,8 +49,9 @@ def dense_ids(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     partition (and ``by`` value) are contiguous there, as :func:`positioned`
     arranges when sorting by the filter or group key.  One aggregate gives,
     per write partition, the row count and first position; a running sum
-    over that small table (one row per partition and ``by`` value, which
-    bounds its broadcast) gives each partition's offset.
+    over that table gives each partition's offset.  It has one row per
+    partition, and is broadcast; with ``by`` it has one per partition and
+    value, which has no bound, and Spark picks the join.
     """
     keys = list(by)
     stats = df.groupBy(*keys, PART).agg(F.count(F.lit(1)).alias("_n"), F.min(POS).alias(_FIRST))
@@ -61,7 +62,7 @@ def dense_ids(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
         (F.sum("_n").over(Window.partitionBy(*keys).orderBy(PART)) - F.col("_n")).alias(_OFFSET),
     )
     return (
-        df.join(F.broadcast(offsets), [*keys, PART])
+        df.join(offsets if keys else F.broadcast(offsets), [*keys, PART])
         .withColumn(name, (F.col(_OFFSET) + F.col(POS) - F.col(_FIRST) + 1).cast("long"))
         .drop(PART, POS, _FIRST, _OFFSET)
     )
@@ -126,7 +127,7 @@ def rank_by(
     if not keys:
         non_null = ranged.agg(F.coalesce(F.sum("_n"), F.lit(0)))
         return valued.unionByName(missing.select(*cols, (non_null.scalar() + 1).cast("long").alias(name)))
-    totals = values.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    totals = ranged.groupBy(*keys).agg(F.sum("_n").alias("_total"))
     last = _join_null_safe(missing, totals, keys, "left").select(
         *cols, (F.coalesce(F.col("_total"), F.lit(0)) + 1).cast("long").alias(name)
     )

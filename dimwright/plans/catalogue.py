@@ -9,16 +9,20 @@ reference query beside it, written over a ``smartphones`` view.
 Means are doubles over non-null values; integer and decimal means use exact
 sums, so results do not depend on partitioning.  Text compares exactly.
 Top-k reports sort ahead of the limit, which Spark runs as a per-partition
-top-k followed by a merge, never a full sort.
+top-k followed by a merge, never a full sort.  Those with ``repeats`` also take
+the complete staging rows as they are: only rows that can reach the top are
+then de-duplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.columns import bin_values, concat_label, decimal_mean, exact_mean, safe_ratio
-from dimwright.operators.aggregates import correlation, most_frequent
+from dimwright.operators.aggregates import correlation, leading_rows, most_frequent
 from dimwright.operators.scaling import extrema, min_max_scaled
 from dimwright.plans.star import STAR_ROWS_SQL
 
@@ -47,8 +51,10 @@ SELECT brand_name, COUNT(*) AS "Total_Models", {_mean_sql('price')} AS "Average_
 FROM fact GROUP BY brand_name ORDER BY "Total_Models" DESC, brand_name"""
 
 
-def top_rated_phones(rows: DataFrame, k: int = 5) -> DataFrame:
+def top_rated_phones(rows: DataFrame, k: int = 5, repeats: bool = False) -> DataFrame:
     """The k highest-rated phones, higher price first among equal ratings."""
+    if repeats:
+        rows = leading_rows(rows, F.struct("avg_rating", "price"), k)
     return rows.select("model_name", "brand_name", "avg_rating", "price").orderBy(
         F.col("avg_rating").desc_nulls_last(),
         F.col("price").desc_nulls_last(),
@@ -113,11 +119,13 @@ SELECT ram_capacity, brand_name, COUNT(*) AS total_models, {_mean_sql('price')}
 FROM fact GROUP BY ram_capacity, brand_name ORDER BY ram_capacity NULLS FIRST, total_models DESC, brand_name"""
 
 
-def fastest_charging(rows: DataFrame, k: int = 3) -> DataFrame:
+def fastest_charging(rows: DataFrame, k: int = 3, repeats: bool = False) -> DataFrame:
     """The k phones with the highest charging power among those that support fast charging."""
+    rows = rows.where(F.col("fast_charging_available") == 1)
+    if repeats:
+        rows = leading_rows(rows, F.struct("fast_charging"), k)
     return (
-        rows.where(F.col("fast_charging_available") == 1)
-        .select("model_name", "brand_name", "fast_charging", "price")
+        rows.select("model_name", "brand_name", "fast_charging", "price")
         .orderBy(
             F.col("fast_charging").desc_nulls_last(),
             F.col("model_name").asc_nulls_first(),
@@ -310,11 +318,7 @@ def normalized_features(rows: DataFrame, bounds: DataFrame | None = None) -> Dat
     ext = extrema(rows if bounds is None else bounds, list(SCORED_FEATURES))
     scaled = {name: min_max_scaled(col, ext) for col, name in SCORED_FEATURES.items()}
     out = rows.select("model_name", "brand_name", "price", *[v.alias(k) for k, v in scaled.items()])
-    names = list(SCORED_FEATURES.values())
-    score = F.col(names[0])
-    for n in names[1:]:
-        score = score + F.col(n)
-    out = out.withColumn("composite_score", score)
+    out = out.withColumn("composite_score", reduce(Column.__add__, [F.col(n) for n in scaled]))
     return out.withColumn("value_score", safe_ratio(F.col("price"), F.col("composite_score")))
 
 
@@ -336,8 +340,15 @@ SELECT *, CAST(price AS DOUBLE) / NULLIF(composite_score, 0) AS value_score FROM
 NORMALIZED_FEATURES_SQL = _normalized_sql()
 
 
-def composite_ranking(rows: DataFrame, k: int = 5, bounds: DataFrame | None = None) -> DataFrame:
+def composite_ranking(
+    rows: DataFrame, k: int = 5, bounds: DataFrame | None = None, repeats: bool = False
+) -> DataFrame:
     """The k fact rows with the highest composite score, with price per score point."""
+    if repeats:
+        bounds = rows if bounds is None else bounds
+        ext = extrema(bounds, list(SCORED_FEATURES))
+        score = reduce(Column.__add__, [min_max_scaled(c, ext) for c in SCORED_FEATURES])
+        rows = leading_rows(rows, F.struct(score), k)
     return (
         normalized_features(rows, bounds)
         .select("model_name", "brand_name", "composite_score", "price", "value_score")

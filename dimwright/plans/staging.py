@@ -7,10 +7,11 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimwright.functions.columns import all_present, fold_text, null_count
+from dimwright.functions.columns import all_present, fold_text, null_count, trim_text
+from dimwright.operators.joins import broadcast_if_small
 from dimwright.plans.star import distinct_staging_rows, staging_violations
 from dimwright.sources.tables import ATTRIBUTE_COLUMNS, STAGING_COLUMNS
 
@@ -79,6 +80,32 @@ def brand_spelling_variants(staging: DataFrame) -> DataFrame:
     )
 
 
+CONFORMED_COLUMNS = ("brand_name", "processor_brand", "os")
+
+
+def _common_spellings(staging: DataFrame, column: str) -> DataFrame:
+    """Each raw value of a column with the commonest spelling among those that fold to the same text."""
+    raw = staging.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    raw = raw.select(F.col(column).alias("_raw"), "_rows", trim_text(column).alias("_trimmed"), fold_text(column).alias("_name"))
+    counted = raw.withColumn("_rows", F.sum("_rows").over(Window.partitionBy("_name", "_trimmed")))
+    common = F.first("_trimmed").over(Window.partitionBy("_name").orderBy(F.col("_rows").desc(), "_trimmed"))
+    return counted.select("_raw", common.alias("_common"))
+
+
+def conform_names(staging: DataFrame, columns: tuple[str, ...] = CONFORMED_COLUMNS) -> DataFrame:
+    """Every staging row with one spelling per brand, chip maker and operating system.
+
+    Names that differ only by case, surrounding white space or accents take
+    the trimmed spelling that most rows have, the first in order among equals.
+    Nulls stay; conforming the result again changes nothing.
+    """
+    out = staging
+    for c in columns:
+        spellings = broadcast_if_small(_common_spellings(staging, c))
+        out = out.join(spellings, F.col(c) == F.col("_raw"), "left").withColumn(c, F.col("_common")).drop("_raw", "_common")
+    return out.select(*staging.columns)
+
+
 def staging_check(staging: DataFrame) -> DataFrame:
     """Staging rows that would make the warehouse load fail, counted per rule."""
     return staging_violations(staging)

@@ -203,12 +203,14 @@ def join_star(
     tables: Mapping[str, DataFrame],
     broadcast_limit: int | None = None,
     columns: list[str] | None = None,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Attach dimension attributes to the fact rows of a built star.
 
     With ``columns`` (names from :data:`STAR_ROW_COLUMNS`), only the
     dimensions holding those columns are joined: every fact key has its
-    member, so skipping a dimension never changes the rows.
+    member, so skipping a dimension never changes the rows.  ``sizes`` gives
+    the dimensions' row counts where they are known.
     """
     wanted = columns or STAR_ROW_COLUMNS
     out = tables[FACT_TABLE]
@@ -219,7 +221,7 @@ def join_star(
         d = tables[dim.table]
         if dim.parent:
             d = d.drop(DIMENSION_BY_TABLE[dim.parent].key)
-        out = out.join(broadcast_if_small(d, broadcast_limit), dim.key, "inner")
+        out = out.join(broadcast_if_small(d, broadcast_limit, (sizes or {}).get(dim.table)), dim.key, "inner")
     return out.select(*wanted)
 
 
