@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a join side may have and still be broadcast.  Every
-# executor receives and holds a broadcast side, so the bound keeps a narrow
-# dimension (a few dozen bytes a row) to tens of megabytes.
+# Largest join side that is still broadcast, in rows and in bytes of values.
+# Every executor receives and holds a broadcast side.
 BROADCAST_ROW_LIMIT = 1_000_000
-# Session setting that overrides it.
+BROADCAST_BYTE_LIMIT = 64 << 20
+# Session setting that overrides the row limit.
 BROADCAST_ROW_LIMIT_CONF = "spark.dimwright.broadcastRowLimit"
 
 
@@ -22,18 +23,26 @@ def broadcast_row_limit(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, limit: int | None = None, rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
+    """Mark ``df`` for broadcast when it is small in rows and in bytes.
 
-    ``limit`` defaults to :func:`broadcast_row_limit`.
-    ``rows`` is the row count when the caller already knows it; otherwise
-    ``df`` is counted once (cheap for written tables, whose Parquet footers
-    hold row counts).  Above the limit the side is left as it is and Spark
-    plans a shuffled join, which adaptive execution can still split when
-    one key is hot.
+    ``limit`` bounds the rows and defaults to :func:`broadcast_row_limit`;
+    the values, texts at their full length, may take
+    :data:`BROADCAST_BYTE_LIMIT`.  ``rows`` is the row count when the caller
+    already knows it.  What is not known is measured in one aggregate
+    (cheap for written tables).  Above a limit the side is left as it is and
+    Spark plans a shuffled join, which adaptive execution can still split
+    when one key is hot.
     """
     bound = broadcast_row_limit(df) if limit is None else limit
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= bound else df
+    if rows is not None and rows > bound:
+        return df
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    text_bytes = 0
+    if rows is None or texts:
+        lengths = [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) for c in texts]
+        rows, *sums = df.agg(F.count(F.lit(1)), *lengths).first()
+        text_bytes = sum(sums)
+    return F.broadcast(df) if rows <= bound and text_bytes + 8 * rows * len(df.columns) <= BROADCAST_BYTE_LIMIT else df
 
 
 def lookup_key(

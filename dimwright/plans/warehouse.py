@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimwright.plans.star import (
@@ -40,6 +42,8 @@ COUNTS_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
 
+REFRESH_SCHEMA = "table_name string, kept long, added long"
+
 
 @dataclass
 class BuildResult:
@@ -115,6 +119,48 @@ def build_warehouse(staging: DataFrame, store: TableStore, broadcast_limit: int
     return publish_star(staging, store, broadcast_limit=broadcast_limit)
 
 
+def refresh_warehouse(delivery: DataFrame, store: TableStore, broadcast_limit: int | None = None) -> DataFrame:
+    """Add the listings of ``delivery`` to the newest warehouse, keeping every id given out.
+
+    Returns table_name, kept (rows before) and added.  Members and fact rows
+    that are stored already, nulls equal, add nothing, so a delivery may come
+    twice.  New ones get ids above the largest stored one, with gaps.  Only
+    new rows are written; they become visible together with the stored ones.
+    A delivery that breaks a load rule is refused before anything is written.
+    Run one refresh at a time: of two that start from the same build, readers
+    see the one committed last.
+    """
+    validate_staging(delivery)
+    base = store.latest_build(WAREHOUSE_TABLES)
+    stored = store.read_set(WAREHOUSE_TABLES, base)
+    rows = positioned_rows(delivery)
+    numbered = numbered_members(rows, DIMENSIONS)
+    build_id = new_build_id()
+    kept = {t: stored[t].count() for t in WAREHOUSE_TABLES}
+    added: dict[str, int] = {}
+    current: dict[str, DataFrame] = {}
+
+    def add(table: str, key: str, candidates: DataFrame) -> None:
+        new = store.stage(build_id, table, _unstored(candidates, stored[table], key))
+        added[table] = new.count()
+        current[table] = stored[table].unionByName(new)
+
+    for dim in sorted(DIMENSIONS, key=lambda d: d.parent is not None):  # a child takes its parent's keys
+        add(dim.table, dim.key, dimension_table(numbered, dim, current, broadcast_limit))
+    add(FACT_TABLE, "smartphone_id", build_fact(rows, current, broadcast_limit=broadcast_limit))
+    store.commit(build_id, {t: kept[t] + added[t] for t in WAREHOUSE_TABLES}, extends=base)
+    return store.spark.createDataFrame([(t, kept[t], added[t]) for t in WAREHOUSE_TABLES], REFRESH_SCHEMA)
+
+
+def _unstored(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The candidates whose values no stored row has, with ids above all stored ones."""
+    values = [c for c in candidates.columns if c != key]
+    known = stored.select(*[F.col(c).alias(f"_s_{c}") for c in values])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in values])
+    last = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    return candidates.join(known, same, "left_anti").withColumn(key, F.col(key) + F.lit(last).cast("long"))
+
+
 def open_warehouse(store: TableStore) -> dict[str, DataFrame]:
     """The nine tables of the newest committed build holding all of them."""
     return store.read_set(WAREHOUSE_TABLES)

@@ -4,7 +4,8 @@ Each publication writes its tables into a new folder, ``builds/<build_id>/``,
 and only then appends one commit record to ``_commits/``.  A reader resolves a
 table through the newest commit that holds it, so readers see either the
 previous set or the new one, never a mix, and a publication that fails half
-way is never seen.  Nothing is overwritten or deleted: earlier builds stay on
+way is never seen.  A build may extend an earlier one: it then writes only the
+new rows, and readers get those of both.  Nothing is overwritten or deleted: earlier builds stay on
 disk until an operator removes them.
 """
 
@@ -25,6 +26,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("tables", T.ArrayType(T.StringType())),
         T.StructField("row_counts", T.MapType(T.StringType(), T.LongType())),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -51,12 +53,15 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, build_id: str, counts: Mapping[str, int]) -> None:
-        """Make the staged tables of ``build_id`` visible to readers, all at once."""
-        record = self.spark.createDataFrame(
-            [(build_id, list(counts), dict(counts), datetime.datetime.now(datetime.UTC).isoformat(timespec="microseconds"))],
-            _COMMIT_SCHEMA,
-        )
+    def commit(self, build_id: str, counts: Mapping[str, int], extends: str | None = None) -> None:
+        """Make the staged tables of ``build_id`` visible to readers, all at once.
+
+        With ``extends``, a committed build that has the same tables, their
+        rows belong to the new set too.
+        """
+        parts = [*(self._parts(extends) if extends else []), build_id]
+        committed_at = datetime.datetime.now(datetime.UTC).isoformat(timespec="microseconds")
+        record = self.spark.createDataFrame([(build_id, list(counts), dict(counts), committed_at, parts)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{build_id}")
 
     def publish(self, tables: Mapping[str, DataFrame], build_id: str | None = None) -> dict[str, int]:
@@ -91,13 +96,17 @@ class TableStore:
             raise LookupError(f"no committed build under {self.root} holds {wanted}")
         return row["b"]
 
+    def _parts(self, build_id: str) -> list[str]:
+        """The builds whose files make up a committed one, oldest first."""
+        row = self._commits().where(F.col("build_id") == build_id).first()
+        return (row and row["parts"]) or [build_id]
+
     def read(self, table: str, build_id: str | None = None) -> DataFrame:
         """Read one table from ``build_id`` or from the newest build holding it."""
-        build_id = build_id or self.latest_build([table])
-        return self.spark.read.parquet(self.build_path(build_id, table))
+        return self.read_set([table], build_id)[table]
 
-    def read_set(self, tables: Iterable[str]) -> dict[str, DataFrame]:
-        """Read several tables, all from the newest build holding every one of them."""
+    def read_set(self, tables: Iterable[str], build_id: str | None = None) -> dict[str, DataFrame]:
+        """Read several tables, all from ``build_id`` or from the newest build holding every one of them."""
         names = list(tables)
-        build_id = self.latest_build(names)
-        return {name: self.read(name, build_id) for name in names}
+        parts = self._parts(build_id or self.latest_build(names))
+        return {name: self.spark.read.parquet(*[self.build_path(part, name) for part in parts]) for name in names}
