@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimwright.llm import decontaminate, language, line_quality, line_templates, packing, simhash, token_shards, warc
 from dimwright.llm.token_rollup import TokenRollup, count_tokens
 from dimwright.llm.tokens import tokenizer_path
-from dimwright.session import scratch_path
+from dimwright.session import materialize, scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -89,6 +89,7 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, path = table(spark, data_dir, "documents"), tokenizer_path(WORD_VOCABULARY)
     rollup = TokenRollup(spark, scratch_path(spark, "token-rollup"))
     rollup.apply("raw", count_tokens(documents, path, WORD_VOCABULARY))
-    clean = line_quality.keep_good_documents(documents)
+    # Written between cleaning and counting, so that a task has one Python worker at a time.
+    clean = materialize(line_quality.keep_good_documents(documents.select("doc_id", "source", "lang", "text")), "clean-documents")
     rollup.apply("clean", count_tokens(clean, path, WORD_VOCABULARY), deleted=documents.select("doc_id"))
     return rollup.totals()
