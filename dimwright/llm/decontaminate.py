@@ -4,7 +4,9 @@ Both sides are word sequences.  Windows about as long as an item are embedded
 by a random walk (one symbol a step, staying or moving on by a coin tied to
 step and word), under which few edits leave most steps equal.  A few sampled
 steps form a key, several walks give several chances to meet, and what meets
-is settled by the exact edit distance.
+is settled by the exact edit distance.  The longer the window, the more edits
+a walk has to get past, so long items are met by their pieces and then
+compared as a whole.
 """
 
 from __future__ import annotations
@@ -18,12 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.llm.words import split_words, text_slices
+from dimwright.llm.words import Words, split_words, text_slices
 
 #: A passage counts as the item when at least this share of the item's words needs no edit.
 SIMILARITY = 0.8
 #: Items with fewer words say too little to identify a passage.
 MIN_WORDS = 8
+#: Items of twice as many words or more are met by pieces of at least this length.
+PIECE_WORDS = 15
 WALKS = 20
 SAMPLED_STEPS = 4
 #: Benchmark text searched for in one pass over the documents.
@@ -64,12 +68,12 @@ def fewest_edits(pattern: list[int], text: list[int]) -> tuple[int, int]:
 
 @dataclass
 class SizeClass:
-    """Items of similar length, searched for with windows of ``size`` words."""
+    """Pieces of similar length, searched for with windows of ``size`` words."""
 
     size: int
     max_edits: int
     keys: list[np.ndarray] = field(default_factory=list)
-    items: list[np.ndarray] = field(default_factory=list)
+    pieces: list[np.ndarray] = field(default_factory=list)
 
 
 class BenchmarkIndex:
@@ -83,12 +87,20 @@ class BenchmarkIndex:
         used = [i for i, s in enumerate(sequences) if len(s) >= MIN_WORDS]
         self.item_ids = [item_ids[i] for i in used]
         self.items = [sequences[i].tolist() for i in used]
+        self.lengths = np.array([len(s) for s in self.items], dtype=np.int64)
+        self.allowed = np.array([self._allowed(len(s)) for s in self.items], dtype=np.int64)
+        # The pieces cover the item, so at least one has no larger share of edits than the whole.
+        pieces = []
+        for item, length in enumerate(self.lengths.tolist()):
+            parts = max(1, length // PIECE_WORDS)
+            pieces += [(item, length * k // parts, length * (k + 1) // parts) for k in range(parts)]
+        self.pieces = np.array(pieces, dtype=np.int64).reshape(-1, 3)
         self.classes: list[SizeClass] = []
-        lengths = np.array([len(s) for s in self.items], dtype=np.int64)
+        lengths = self.pieces[:, 2] - self.pieces[:, 1]
         size = 0
-        for item in np.argsort(lengths, kind="stable"):
-            if not size or lengths[item] > 1.25 * size:
-                size = int(lengths[item])
+        for piece in np.argsort(lengths, kind="stable"):
+            if not size or lengths[piece] > 1.25 * size:
+                size = int(lengths[piece])
                 own = np.flatnonzero((lengths >= size) & (lengths <= 1.25 * size))
                 self._add_class(size, own, int(lengths[own].max()))
 
@@ -98,14 +110,15 @@ class BenchmarkIndex:
     def _add_class(self, size: int, own: np.ndarray, longest: int) -> None:
         found = SizeClass(size, self._allowed(longest))
         codes = np.full((len(own), 2 * longest), self.other, dtype=np.int64)
-        for row, item in enumerate(own):
-            codes[row, : len(self.items[item])] = self.items[item]
+        for row, (item, first, _) in enumerate(self.pieces[own].tolist()):
+            following = self.items[item][first : first + codes.shape[1]]
+            codes[row, : len(following)] = following
         starts = np.arange(len(own)) * codes.shape[1]
         for walk in range(self.walks):
             keys = self._keys(codes.ravel(), starts, size, walk)
             order = np.argsort(keys, kind="stable")
             found.keys.append(keys[order])
-            found.items.append(own[order])
+            found.pieces.append(own[order])
         self.classes.append(found)
 
     def _keys(self, codes: np.ndarray, starts: np.ndarray, size: int, walk: int) -> np.ndarray:
@@ -121,6 +134,19 @@ class BenchmarkIndex:
             at += coins[step][word]
         return keys
 
+    def _stretches(self, meetings: np.ndarray, words: Words) -> list[tuple[int, int, int, int]]:
+        """(row, item, begin, end) of the words to compare for (piece, start) pairs; what overlaps is one stretch."""
+        item, ahead = self.pieces[meetings[:, 0], 0], self.pieces[meetings[:, 0], 1]
+        row, begin = words.row_of_word()[meetings[:, 1]], meetings[:, 1] - ahead - self.allowed[item]
+        order = np.lexsort([begin, item, row])
+        row, item, begin = row[order], item[order], begin[order]
+        end = begin + self.lengths[item] + 2 * self.allowed[item]
+        apart = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > end[:-1])
+        first, last = np.flatnonzero(np.append(True, apart)), np.flatnonzero(np.append(apart, True))
+        row, item = row[first], item[first]
+        begin, end = np.maximum(begin[first], words.rows[row]), np.minimum(end[last], words.rows[row + 1])
+        return list(zip(row.tolist(), item.tolist(), begin.tolist(), end.tolist(), strict=True))
+
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """(row, item, edits, first word, end word) for every item found in each text, its closest passage only."""
         words = word_codes(texts)
@@ -145,14 +171,12 @@ class BenchmarkIndex:
                 count = np.searchsorted(group.keys[walk], keys, side="right") - low
                 hit = np.repeat(np.arange(len(starts)), count)
                 place = low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)
-                meetings.append(np.stack([group.items[walk][place], starts[hit]], axis=1))
+                meetings.append(np.stack([group.pieces[walk][place], starts[hit]], axis=1))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        row_of = words.row_of_word()
-        for item, start in np.unique(np.concatenate(meetings), axis=0).tolist():
-            row, pattern = int(row_of[start]), self.items[item]
-            allowed = self._allowed(len(pattern))
-            begin = max(int(words.rows[row]), start - allowed)
-            text = codes[begin : min(int(words.rows[row + 1]), start + len(pattern) + allowed)].tolist()
+        meetings = np.concatenate(meetings)
+        for row, item, begin, until in self._stretches(meetings, words) if len(meetings) else []:
+            pattern, allowed = self.items[item], int(self.allowed[item])
+            text = codes[begin:until].tolist()
             edits, end = fewest_edits(pattern, text)
             if edits <= allowed and edits < best.get((row, item), (allowed + 1,))[0]:
                 back = fewest_edits(pattern[::-1], text[:end][::-1])[1]

@@ -232,6 +232,21 @@ def test_edited_benchmark_passages_are_found(spark, docs, empty):
     assert decontaminate.without_passages(docs, benchmark.where("false")).count() == docs.count()
 
 
+@pytest.mark.parametrize("length", [30, 200, 500])
+def test_long_items_are_found_up_to_the_allowed_edits(length):
+    draw = random.Random(length)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items, texts = [draw.choices(vocabulary, k=length) for _ in range(40)], []
+    for item in items:
+        words = list(item)
+        for at in draw.sample(range(length), length * 19 // 100):
+            words[at] = "changed"
+        texts.append(" ".join([*draw.choices(vocabulary, k=50), *words, *draw.choices(vocabulary, k=50)]))
+    index = decontaminate.BenchmarkIndex(list(range(40)), [" ".join(item) for item in items])
+    found = {(row, item) for row, item, *_ in index.search(pa.array(texts))}
+    assert len(found) >= 38 and found <= {(i, i) for i in range(40)}
+
+
 def test_languages_of_held_out_documents(spark, data_root, docs):
     corpus = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     samples = language.language_samples(corpus.where("doc_id % 2 = 0"))
