@@ -24,7 +24,7 @@ from dimwright.llm.words import Words, split_words, text_slices
 
 #: A passage counts as the item when at least this share of the item's words needs no edit.
 SIMILARITY = 0.8
-#: Items with fewer words say too little to identify a passage.
+#: Items with fewer words must occur as they are: one changed word may make another sentence of them.
 MIN_WORDS = 8
 #: Items of twice as many words or more are met by pieces of at least this length.
 PIECE_WORDS = 15
@@ -36,10 +36,26 @@ BLOCK_CHARS = 4_000_000
 NOT_WORD = np.ones(256, dtype=bool)
 NOT_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
+#: Characters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = (
+    r"\x{0E00}-\x{0FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FA}\x{30FC}-\x{30FF}"
+    r"\x{31F0}-\x{31FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+#: Marks and white space beside those of the ASCII range.
+WIDE_MARKS = (
+    r"\x{0080}-\x{00A9}\x{00AB}-\x{00B1}\x{00B4}\x{00B6}-\x{00B8}\x{00BB}\x{00BF}\x{2000}-\x{206F}"
+    r"\x{3000}-\x{3004}\x{3008}-\x{303F}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}"
+)
 
-def word_codes(texts: pa.Array):
-    """Words of the lower-cased texts; marks and white space of the ASCII range separate them."""
-    return split_words(pc.utf8_lower(texts.fill_null("")), between=NOT_WORD)
+
+def word_codes(texts: pa.Array) -> Words:
+    """Words of the lower-cased texts; where a script has no spaces, every character is a word."""
+    lower = pc.utf8_lower(texts.fill_null(""))
+    wide = pc.match_substring_regex(lower, f"[{UNSPACED}{WIDE_MARKS}]")
+    if pc.any(wide).as_py():
+        spaced = pc.replace_substring_regex(lower.filter(wide), f"([{UNSPACED}])|[{WIDE_MARKS}]+", r" \1 ")
+        lower = pc.replace_with_mask(lower, wide, spaced)
+    return split_words(lower, between=NOT_WORD)
 
 
 def fewest_edits(pattern: list[int], text: list[int]) -> tuple[int, int]:
@@ -76,6 +92,14 @@ class SizeClass:
     pieces: list[np.ndarray] = field(default_factory=list)
 
 
+def equal_keys(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (place in ``ordered``, place in ``keys``) of equal numbers."""
+    low = np.searchsorted(ordered, keys, side="left")
+    count = np.searchsorted(ordered, keys, side="right") - low
+    hit = np.repeat(np.arange(len(keys)), count)
+    return low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count), hit
+
+
 class BenchmarkIndex:
     """Keys of a block of items, and the search for them in batches of texts."""
 
@@ -84,7 +108,7 @@ class BenchmarkIndex:
         words = word_codes(pa.array(texts, pa.string()))
         self.vocabulary, self.other = words.distinct, len(words.distinct)
         sequences = [words.codes[a:b] for a, b in zip(words.rows, words.rows[1:], strict=False)]
-        used = [i for i, s in enumerate(sequences) if len(s) >= MIN_WORDS]
+        used = [i for i, s in enumerate(sequences) if len(s)]
         self.item_ids = [item_ids[i] for i in used]
         self.items = [sequences[i].tolist() for i in used]
         self.lengths = np.array([len(s) for s in self.items], dtype=np.int64)
@@ -92,7 +116,7 @@ class BenchmarkIndex:
         # The pieces cover the item, so at least one has no larger share of edits than the whole.
         pieces = []
         for item, length in enumerate(self.lengths.tolist()):
-            parts = max(1, length // PIECE_WORDS)
+            parts = max(1, length // PIECE_WORDS) if length >= MIN_WORDS else 0
             pieces += [(item, length * k // parts, length * (k + 1) // parts) for k in range(parts)]
         self.pieces = np.array(pieces, dtype=np.int64).reshape(-1, 3)
         self.classes: list[SizeClass] = []
@@ -104,6 +128,15 @@ class BenchmarkIndex:
                 own = np.flatnonzero((lengths >= size) & (lengths <= 1.25 * size))
                 self._add_class(size, own, int(lengths[own].max()))
 
+        # For each length of short items, these in the order of their keys.
+        self.short: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for length in np.unique(self.lengths[self.lengths < MIN_WORDS]).tolist():
+            own = np.flatnonzero(self.lengths == length)
+            codes = np.array([self.items[item] for item in own], dtype=np.int64)
+            keys = self._run_keys(codes.ravel(), np.arange(len(own)) * length, length)
+            order = np.argsort(keys, kind="stable")
+            self.short.append((keys[order], own[order], codes[order]))
+
     def _allowed(self, length: int) -> int:
         return int(length * (1 - self.similarity) + 1e-9)
 
@@ -134,6 +167,33 @@ class BenchmarkIndex:
             at += coins[step][word]
         return keys
 
+    @staticmethod
+    def _run_keys(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """One key for the ``length`` words from each start on."""
+        keys = np.zeros(len(starts), dtype=np.int64)
+        for place in range(length):
+            keys = keys * 1_000_003 + codes[starts + place]
+        return keys
+
+    def _short_items(self, codes: np.ndarray, words: Words) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """(edits, first word, end word) of the first place of each short item, by (row, item)."""
+        found, row_of = {}, words.row_of_word()
+        room = np.repeat(words.rows[1:], np.diff(words.rows)) - np.arange(len(codes))
+        for ordered, items, patterns in self.short:
+            length = patterns.shape[1]
+            starts = np.flatnonzero((room >= length) & (codes != self.other))
+            place, hit = equal_keys(ordered, self._run_keys(codes, starts, length))
+            begin = starts[hit]
+            for k in range(length):
+                same = codes[begin + k] == patterns[place, k]
+                place, begin = place[same], begin[same]
+            row, item = row_of[begin], items[place]
+            _, first = np.unique(row * len(self.items) + item, return_index=True)
+            for r, i, at in zip(row[first].tolist(), item[first].tolist(), begin[first].tolist(), strict=True):
+                at -= int(words.rows[r])
+                found[r, i] = (0, at, at + length)
+        return found
+
     def _stretches(self, meetings: np.ndarray, words: Words) -> list[tuple[int, int, int, int]]:
         """(row, item, begin, end) of the words to compare for (piece, start) pairs; what overlaps is one stretch."""
         item, ahead = self.pieces[meetings[:, 0], 0], self.pieces[meetings[:, 0], 1]
@@ -157,7 +217,7 @@ class BenchmarkIndex:
         codes = known.astype(np.int64)[words.codes]
         row_end = np.repeat(words.rows[1:], np.diff(words.rows))
         seen = np.append(0, np.cumsum(codes != self.other))
-        meetings = []
+        meetings = [np.zeros((0, 2), dtype=np.int64)]
         for group in self.classes:
             # A passage with few enough edits has at most so many words that no item has.
             last = np.minimum(np.arange(n) + group.size, row_end)
@@ -167,12 +227,9 @@ class BenchmarkIndex:
             padded = np.append(codes, np.full(2 * group.size, self.other))
             for walk in range(self.walks):
                 keys = self._keys(padded, starts, group.size, walk)
-                low = np.searchsorted(group.keys[walk], keys, side="left")
-                count = np.searchsorted(group.keys[walk], keys, side="right") - low
-                hit = np.repeat(np.arange(len(starts)), count)
-                place = low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)
+                place, hit = equal_keys(group.keys[walk], keys)
                 meetings.append(np.stack([group.pieces[walk][place], starts[hit]], axis=1))
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best = self._short_items(codes, words)
         meetings = np.concatenate(meetings)
         for row, item, begin, until in self._stretches(meetings, words) if len(meetings) else []:
             pattern, allowed = self.items[item], int(self.allowed[item])
@@ -200,8 +257,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
 
     Returns doc_id, item_id, edits (words to insert, delete or replace),
     first_word and end_word of the closest passage.  Case, marks and white
-    space do not count.  Null and empty texts match nothing, nor do items of
-    fewer than eight words.  Documents are read once for each block of
+    space do not count.  Items of fewer than eight words are found where all
+    their words follow each other unchanged.  In scripts without spaces every
+    character counts as a word.  Null and empty texts match nothing.  Documents are read once for each block of
     the benchmark, which is sent to the tasks; nothing is shuffled.
     """
     schema = "doc_id long, item_id long, edits int, first_word long, end_word long"

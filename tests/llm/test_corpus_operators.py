@@ -247,6 +247,17 @@ def test_long_items_are_found_up_to_the_allowed_edits(length):
     assert len(found) >= 38 and found <= {(i, i) for i in range(40)}
 
 
+def test_short_items_and_items_without_spaces_are_found():
+    # Questions made up for this test.
+    items = ["What is the capital of France?", "the the", "东京是哪个国家的首都？", "日本で一番高い山の名前は何ですか。", "Paris"]
+    texts = [
+        "Ask: what is the capital of france", "what is the old capital of France", "所以，东京是哪个国家的首都?我不知道。",
+        "では、日本で一番高い川の名前は何ですか", "in “Paris” and Paris", "the\tThe the", "the", None,
+    ]
+    found = decontaminate.BenchmarkIndex([*range(5)], items).search(pa.array(texts))
+    assert found == [(0, 0, 0, 1, 7), (2, 2, 0, 2, 12), (3, 3, 1, 2, 18), (4, 4, 0, 1, 2), (5, 1, 0, 0, 2)]
+
+
 def test_languages_of_held_out_documents(spark, data_root, docs):
     corpus = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     samples = language.language_samples(corpus.where("doc_id % 2 = 0"))
