@@ -26,8 +26,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each recurring line in one document, and no document of which nothing is left."""
-    return _with_length(line_templates.drop_recurring_lines(docs, drop_emptied=True))
+    """Keep each recurring line in one document, and no document that is nearly all copied from earlier ones."""
+    return _with_length(line_templates.drop_recurring_lines(docs, drop_copied=True))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.llm.lines import Lines, split_lines, without_lines
-from dimwright.llm.words import byte_mask, split_words, string_array, sum_between, text_bytes, text_slices
+from dimwright.llm.words import SPACE, byte_mask, split_words, string_array, sum_between, text_bytes, text_slices
 from dimwright.session import materialize
 
 #: Leading words that must agree.
@@ -30,6 +30,9 @@ MIN_WORDS = 3
 FIELD_FROM = 12
 STRETCHES = 4
 
+#: A document that loses at least this share of its text to earlier ones is a copy, not a document of its own.
+COPIED = 0.8
+
 DIGITS = byte_mask("0123456789")
 
 
@@ -99,14 +102,14 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_recurring_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, drop_copied: bool = False) -> DataFrame:
     """Remove from every document the lines that an earlier one has, varying fields aside.
 
     All columns of ``docs`` (doc_id and text among them) are kept.  A line of
     fewer than three words always stays, as does everything in a row without
     doc_id; repeated lines within one document are left alone.  With
-    ``drop_emptied``, documents of which nothing but white space is left
-    go, unless they were so before.
+    ``drop_copied``, documents go that lose nearly all their text this way:
+    what stays of a copy, such as a title of one word, is no document.
     """
     at, width = docs.columns.index("text"), len(docs.columns)
     # Joined by position, since the documents may have columns of any name.
@@ -128,10 +131,10 @@ def drop_recurring_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFra
             columns = [*batch.columns[:width]]
             columns[at] = clean
             out = pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:width])
-            if drop_emptied:
-                left = pc.match_substring_regex(clean, r"\S").fill_null(False)
-                touched = pc.is_valid(dropped)
-                out = out.filter(pc.or_(left, pc.invert(touched)))
+            if drop_copied:
+                had, left = (sum_between(~SPACE[b], cuts) for b, cuts in (text_bytes(texts), text_bytes(clean)))
+                own = (left > (1 - COPIED) * had) | dropped.is_null().to_numpy(zero_copy_only=False)
+                out = out.filter(pa.array(own))
             yield out
 
     cleaned = joined.mapInArrow(run, inner.schema)

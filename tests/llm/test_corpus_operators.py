@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+import corpus_pipeline
 from dimwright.llm import (
     decontaminate,
     language,
@@ -193,10 +194,20 @@ def test_recurring_lines_stay_in_one_document(spark, docs, empty):
     assert {r.doc_id: r.text for r in got.collect()} == {
         1: rows[0][1], 2: "own two here\nok", 3: "seen 14 times", 4: "", 5: None, 6: ""
     }
-    left = line_templates.drop_recurring_lines(docs, drop_emptied=True)
+    left = line_templates.drop_recurring_lines(docs, drop_copied=True)
     assert left.columns == docs.columns and line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_copies_with_a_short_title_leave_one_document(spark):
+    draw = random.Random(6)
+    lines = [" ".join(draw.choices([f"word{chr(97 + i)}" for i in range(26)], k=14)) for _ in range(12)]
+    near = [*lines[:5], "quite another line stands here", *lines[6:]]
+    texts = ["\n".join(["Title.", *lines]), "\n".join(["Title.", *lines]), "\n".join(["Other.", *near]), f"Title.\n{PROSE}"]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = corpus_pipeline.near_duplicates(spark, corpus_pipeline.line_dedup(spark, corpus, ""), "")
+    assert {r.doc_id: r.text for r in left.collect()} == {0: texts[0], 3: texts[3]}
+
+
 def test_edit_distance_equals_the_textbook_table():
     draw = random.Random(1)
     for _ in range(200):
