@@ -2,6 +2,8 @@
 
 A line is filed like a log message in a tree of fixed depth: by its number of
 words, then by its leading words, in which anything with a digit is a field.
+A line with more fields than other words, such as a row of figures, is data
+and recurs only where all its words do.
 The rest of the line is a template with at most one more stretch of varying
 words, a quarter of the rest.  So every line belongs to a handful of
 templates, each of which is one number; counting documents per template needs
@@ -26,6 +28,8 @@ from dimwright.session import materialize
 DEPTH = 3
 #: Shorter lines are too common in any prose to be a template.
 MIN_WORDS = 3
+#: Other words that a line with fields has at least.
+MIN_FIXED = 2
 #: Lines from so many words on may vary in one of four stretches.
 FIELD_FROM = 12
 STRETCHES = 4
@@ -50,7 +54,8 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def line_templates(texts: pa.Array) -> tuple[np.ndarray, Lines, np.ndarray, np.ndarray]:
     """The joined bytes, the lines, and a (lines, 5) array of template numbers with a mask of those that exist.
 
-    The first template of a line has fields only where its words have digits.
+    The first template of a line has fields only where its words have digits,
+    and none if these are the greater part.
     """
     words = split_words(texts)
     data, bounds = text_bytes(texts)
@@ -63,9 +68,12 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, Lines, np.ndarray, np.n
         count=len(words.distinct),
     )
     _, offsets = text_bytes(words.distinct)
-    hashes[sum_between(DIGITS[text_bytes(words.distinct)[0]], offsets) > 0] = 0
+    varies = (sum_between(DIGITS[text_bytes(words.distinct)[0]], offsets) > 0)[words.codes]
+    fields = sum_between(varies, firsts)
+    worded = (count - fields >= MIN_FIXED) & (2 * fields <= count)
+    hashes = np.where(varies & np.repeat(worded, count), np.uint64(0), hashes[words.codes])
     place = np.arange(len(words.codes)) - np.repeat(firsts[:-1], count)
-    marks = _mix(hashes[words.codes] ^ _mix(place.astype(np.uint64) + np.uint64(1)))
+    marks = _mix(hashes ^ _mix(place.astype(np.uint64) + np.uint64(1)))
     whole = _sums(marks, firsts) + _mix(count.astype(np.uint64))
     keys, exists = np.empty((len(count), 1 + STRETCHES), dtype=np.uint64), np.empty((len(count), 1 + STRETCHES), bool)
     keys[:, 0], exists[:, 0] = whole, count >= MIN_WORDS
@@ -75,7 +83,7 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, Lines, np.ndarray, np.n
         cuts = np.stack([firsts[:-1] + lead + rest * k // STRETCHES, firsts[:-1] + lead + rest * (k + 1) // STRETCHES])
         running = np.append(np.uint64(0), np.cumsum(marks, dtype=np.uint64))
         keys[:, 1 + k] = _mix(whole - (running[cuts[1]] - running[cuts[0]]) + np.uint64(k + 1))
-        exists[:, 1 + k] = count >= FIELD_FROM
+        exists[:, 1 + k] = worded & (count >= FIELD_FROM)
     return data, lines, keys, exists
 
 

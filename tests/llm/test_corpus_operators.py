@@ -198,6 +198,13 @@ def test_recurring_lines_stay_in_one_document(spark, docs, empty):
     assert left.columns == docs.columns and line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_rows_of_figures_recur_only_as_they_are(spark):
+    long = " ".join(str(i) for i in range(20))
+    texts = ["12.5 13.8 99.1\nOslo 1 2 3\nseen on 2019-01-02", f"2019 45 7\nOslo 4 5 6\n{long}", f"12.5 13.8 99.1\nseen on 2020-03-04\n{long}0"]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {0: texts[0], 1: texts[1], 2: f"{long}0"}
+
+
 def test_copies_with_a_short_title_leave_one_document(spark):
     draw = random.Random(6)
     lines = [" ".join(draw.choices([f"word{chr(97 + i)}" for i in range(26)], k=14)) for _ in range(12)]
