@@ -4,15 +4,18 @@ A line is filed like a log message in a tree of fixed depth: by its number of
 words, then by its leading words, in which anything with a digit is a field.
 A line with more fields than other words, such as a row of figures, is data
 and recurs only where all its words do.
-The rest of the line is a template with at most one more stretch of varying
-words, a quarter of the rest.  So every line belongs to a handful of
-templates, each of which is one number; counting documents per template needs
+In the rest of the line, one or two quarters may vary as well; in short lines,
+and for two quarters, only where many values are found in them and enough
+other words are the same.  So every line belongs to a handful of templates, each of which is one number; counting documents per template needs
 no comparison of lines, and a template shared by any number of lines is added
 up before it is shuffled.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,9 +33,13 @@ DEPTH = 3
 MIN_WORDS = 3
 #: Other words that a line with fields has at least.
 MIN_FIXED = 2
-#: Lines from so many words on may vary in one of four stretches.
-FIELD_FROM = 12
 STRETCHES = 4
+#: Stretches that may vary: each one, and every two.
+VARYING = [(k,) for k in range(STRETCHES)] + list(combinations(range(STRETCHES), 2))
+#: In lines from so many words on, two values are enough for one stretch to vary.
+FIELD_FROM = 12
+#: Different lines that make a field elsewhere, since two alike may be mere prose.
+MANY_VALUES = 3
 
 #: A document that loses at least this share of its text to earlier ones is a copy, not a document of its own.
 COPIED = 0.8
@@ -51,12 +58,26 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))[bounds])
 
 
-def line_templates(texts: pa.Array) -> tuple[np.ndarray, Lines, np.ndarray, np.ndarray]:
-    """The joined bytes, the lines, and a (lines, 5) array of template numbers with a mask of those that exist.
+@dataclass
+class FiledLines:
+    """The lines of a batch of texts with the number of each one's first template.
 
-    The first template of a line has fields only where its words have digits,
-    and none if these are the greater part.
+    That template has fields only where words have digits, and none if these
+    are the greater part.  The words of line ``i`` are ``firsts[i]`` to
+    ``firsts[i + 1]``; ``marks`` are their shares in the number, ``fixed``
+    tells which are no field, and ``worded`` which lines have enough of them.
     """
+
+    data: np.ndarray
+    lines: Lines
+    numbers: np.ndarray
+    firsts: np.ndarray
+    marks: np.ndarray
+    fixed: np.ndarray
+    worded: np.ndarray
+
+
+def file_lines(texts: pa.Array) -> FiledLines:
     words = split_words(texts)
     data, bounds = text_bytes(texts)
     lines = split_lines(data, bounds)
@@ -74,17 +95,33 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, Lines, np.ndarray, np.n
     hashes = np.where(varies & np.repeat(worded, count), np.uint64(0), hashes[words.codes])
     place = np.arange(len(words.codes)) - np.repeat(firsts[:-1], count)
     marks = _mix(hashes ^ _mix(place.astype(np.uint64) + np.uint64(1)))
-    whole = _sums(marks, firsts) + _mix(count.astype(np.uint64))
-    keys, exists = np.empty((len(count), 1 + STRETCHES), dtype=np.uint64), np.empty((len(count), 1 + STRETCHES), bool)
-    keys[:, 0], exists[:, 0] = whole, count >= MIN_WORDS
-    rest = np.maximum(count - DEPTH, 0)
-    lead = np.minimum(count, DEPTH)
-    for k in range(STRETCHES):
-        cuts = np.stack([firsts[:-1] + lead + rest * k // STRETCHES, firsts[:-1] + lead + rest * (k + 1) // STRETCHES])
-        running = np.append(np.uint64(0), np.cumsum(marks, dtype=np.uint64))
-        keys[:, 1 + k] = _mix(whole - (running[cuts[1]] - running[cuts[0]]) + np.uint64(k + 1))
-        exists[:, 1 + k] = worded & (count >= FIELD_FROM)
-    return data, lines, keys, exists
+    numbers = _sums(marks, firsts) + _mix(count.astype(np.uint64))
+    return FiledLines(data, lines, numbers, firsts, marks, ~varies, worded)
+
+
+def line_templates(filed: FiledLines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line the number of its leaf, and an array of template numbers with a mask of those that exist.
+
+    Template numbers are odd where only many values make a field.
+    """
+    count = np.diff(filed.firsts)
+    lead, rest = np.minimum(count, DEPTH), np.maximum(count - DEPTH, 0)
+    cuts = [filed.firsts[:-1] + lead + rest * k // STRETCHES for k in range(STRETCHES + 1)]
+    marks = np.append(np.uint64(0), np.cumsum(filed.marks, dtype=np.uint64))
+    fixed = np.append(0, np.cumsum(filed.fixed))
+    leaves = _mix(filed.numbers - (marks[cuts[-1]] - marks[cuts[0]]))
+    keys, exists = np.empty((len(count), 1 + len(VARYING)), dtype=np.uint64), np.empty((len(count), 1 + len(VARYING)), bool)
+    keys[:, 0], exists[:, 0] = filed.numbers & ~np.uint64(1), count >= MIN_WORDS
+    for way, stretches in enumerate(VARYING, 1):
+        number, left, filled = filed.numbers + np.uint64(way), np.diff(fixed[filed.firsts]), filed.worded
+        for k in stretches:
+            number = number - (marks[cuts[k + 1]] - marks[cuts[k]])
+            left = left - (fixed[cuts[k + 1]] - fixed[cuts[k]])
+            filled = filled & (cuts[k + 1] > cuts[k])
+        plain = (count >= FIELD_FROM) & (len(stretches) == 1)
+        keys[:, way] = _mix(number) & ~np.uint64(1) | ~plain
+        exists[:, way] = filled & (plain | (left >= DEPTH + len(stretches)))
+    return leaves, keys, exists
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -96,17 +133,27 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in text_slices(batches):
-            _, lines, keys, exists = line_templates(batch.column("text"))
-            line, way = np.nonzero(exists)
-            columns = [batch.column("doc_id").take(pa.array(lines.row_of_line()[line]))]
-            columns += [pa.array(keys[line, 0].view(np.int64)), pa.array(keys[line, way].view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "template"])
+            filed = file_lines(batch.column("text"))
+            leaves, keys, exists = line_templates(filed)
+            line = np.flatnonzero(exists[:, 0])
+            bounds = np.append(0, np.cumsum(exists[line].sum(axis=1))).astype(np.int32)
+            columns = [batch.column("doc_id").take(pa.array(filed.lines.row_of_line()[line]))]
+            columns += [pa.array(filed.numbers[line].view(np.int64)), pa.array(leaves[line].view(np.int64))]
+            columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[line][exists[line]].view(np.int64))))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "leaf", "templates"])
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    filed = chosen.where("doc_id is not null").mapInArrow(run, "doc_id long, line long, template long")
+    filed = chosen.where("doc_id is not null").mapInArrow(run, "doc_id long, line long, leaf long, templates array<long>")
     filed = materialize(filed, "line-templates")
-    first = filed.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = filed.join(first.where("first < last"), "template").where("doc_id > first")
+    # Most leaves lie in one document, so few lines are left to compare by template.
+    leaves = filed.groupBy("leaf").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = materialize(filed.join(leaves.select("leaf"), "leaf").select("doc_id", "line", "templates"), "shared-leaves")
+    shared = shared.select("doc_id", "line", F.explode("templates").alias("template"))
+    # Different lines are counted as bits of one number, which is added up before it is shuffled.
+    values = F.expr("bit_count(bit_or(shiftleft(1L, cast(pmod(line, 64) as int))))").alias("n_values")
+    first = shared.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), values)
+    first = first.where(f"first < last and (template & 1 = 0 or n_values >= {MANY_VALUES})").select("template", "first")
+    later = shared.join(first, "template").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
@@ -129,12 +176,12 @@ def drop_recurring_lines(docs: DataFrame, drop_copied: bool = False) -> DataFram
     def run(batches):
         for batch in text_slices(batches, f"c{at}"):
             texts = batch.column(at)
-            data, lines, keys, _ = line_templates(texts)
+            filed = file_lines(texts)
             dropped = batch.column(width)
             row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(dropped).fill_null(0).to_numpy(zero_copy_only=False))
             pairs = _mix(dropped.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + row.astype(np.uint64))
-            own = _mix(keys[:, 0] + lines.row_of_line().astype(np.uint64))
-            clean = without_lines(data, lines, np.isin(own, pairs))
+            own = _mix(filed.numbers + filed.lines.row_of_line().astype(np.uint64))
+            clean = without_lines(filed.data, filed.lines, np.isin(own, pairs))
             clean = pc.if_else(texts.is_null(), None, clean.cast(texts.type))
             columns = [*batch.columns[:width]]
             columns[at] = clean

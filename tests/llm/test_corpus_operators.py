@@ -198,6 +198,16 @@ def test_recurring_lines_stay_in_one_document(spark, docs, empty):
     assert left.columns == docs.columns and line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_names_in_recurring_lines_are_fields(spark):
+    short, long = "This post was written by {}", "This was filed by {} under the heading of local news and letters to {} in print"
+    names = ["Alice", "Bob", "Carol", "Dora", "Emil", "Fritz"]
+    texts = [f"{short.format(a)}\nmine {a} alone\n{long.format(a, b)}" for a, b in zip(names, names[::-1], strict=True)]
+    texts += ["We went home by the river", "We went home by the road"]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    want = [texts[0], *[f"mine {a} alone" for a in names[1:]], *texts[6:]]
+    assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate(want))
+
+
 def test_rows_of_figures_recur_only_as_they_are(spark):
     long = " ".join(str(i) for i in range(20))
     texts = ["12.5 13.8 99.1\nOslo 1 2 3\nseen on 2019-01-02", f"2019 45 7\nOslo 4 5 6\n{long}", f"12.5 13.8 99.1\nseen on 2020-03-04\n{long}0"]
