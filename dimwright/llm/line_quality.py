@@ -2,8 +2,8 @@
 
 A line fails when it is mostly marks, capitals or words said twice, when it is
 a row of menu entries, or when it is short and states a licence or the like.
-Failing lines go, and a document that loses too much text this way goes too,
-as does one that is too short or repeats itself.
+Such lines go, and a document that loses too much text this way goes too, as
+does one that repeats itself or is too short, before or after.
 """
 
 from __future__ import annotations
@@ -127,9 +127,10 @@ def judge(texts: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], pa.
     repeats = repeated_words(words)
     failing, notice = failing_lines(data, lines, words.codes, firsts, rules)
     filled = sum_between(inside, np.append(lines.starts, len(data)))
-    filled = filled * ~(notice & ~failing)  # a notice says nothing about the text it comes with
+    gone = failing | notice
     total = np.bincount(owner, filled, minlength=len(texts))
-    lost = np.bincount(owner, filled * failing, minlength=len(texts))
+    lost = np.bincount(owner, filled * gone, minlength=len(texts))
+    left_words = np.bincount(owner, line_words * ~gone, minlength=len(texts))
     base_failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED * n_words)
     counts = {
         "n_words": n_words,
@@ -138,10 +139,10 @@ def judge(texts: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], pa.
         "n_dup_lines": np.bincount(owner[worded], minlength=len(texts)) - distinct,
         "n_repeat_words": repeats,
         "base_failed": base_failed,
-        "kept": ~base_failed & (total > 0) & (lost <= rules.max_lost * total),
+        "kept": ~base_failed & (left_words >= MIN_WORDS) & (lost <= rules.max_lost * total),
         "lost_share": lost / np.maximum(total, 1),
     }
-    return counts, without_lines(data, lines, failing | notice)
+    return counts, without_lines(data, lines, gone)
 
 
 RESULT = {
@@ -162,8 +163,8 @@ def line_quality(docs: DataFrame, rules: LineRules = LineRules(), with_text: boo
     Returns doc_id and, over the whole text: n_words, word_chars (code points
     in words), n_symbols, n_dup_lines (lines equal to an earlier one),
     n_repeat_words, base_failed (too short or repetitive), lost_share (text in
-    failing lines) and kept; on request also clean_text, the text without its
-    failing lines.  A null text counts as empty and is not kept.
+    failing lines and notices) and kept; on request also clean_text, the text
+    without these lines.  A null text counts as empty and is not kept.
     """
 
     def run(batches):

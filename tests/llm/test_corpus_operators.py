@@ -186,6 +186,14 @@ def test_quality_rules_drop_lines_and_documents(spark, docs):
     assert line_quality.line_quality(docs).count() == docs.count()
 
 
+def test_notices_count_as_lost_text():
+    notices = "\n".join(["This site uses cookies.", "Read our privacy policy.", "See the terms of use."] * 3)
+    texts = [f"{notices}\nWe sell good bread.", f"{PROSE}\nAll rights reserved.", "Nine words are not enough to make a text.\nAll rights reserved."]
+    counts, _ = line_quality.judge(pa.array(texts), line_quality.LineRules(max_lost=0.9))
+    assert counts["kept"].tolist() == [False, True, False] and counts["lost_share"][0] > 0.8
+    assert not line_quality.judge(pa.array([f"{PROSE}\n{notices}"]), line_quality.LineRules())[0]["kept"][0]
+
+
 def test_recurring_lines_stay_in_one_document(spark, docs, empty):
     shared, other = PROSE, PROSE.replace("lazy", "sleepy").replace("dog", "cat")
     rows = [(1, f"own one here\n{shared}\nok", "x"), (2, f"{other}\nown two here\nok", "x"), (3, f"seen 14 times\n{shared}", "x")]
