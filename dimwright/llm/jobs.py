@@ -80,16 +80,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of the corpus after cleaning, kept by changes to those of the raw corpus.
+    """Token totals of the whole corpus, kept by changes to those of the cleaned one.
 
-    The first batch counts all documents as they are.  The second one deletes
-    those that fail the quality rules and revises the others, whose failing
-    lines are gone.
+    The first batch counts the documents that pass the quality rules, without
+    their failing lines.  The second one revises them to their whole texts and
+    adds the others.  A row without doc_id cannot be revised, so only the
+    second batch counts it.
     """
     documents, path = table(spark, data_dir, "documents"), tokenizer_path(WORD_VOCABULARY)
     rollup = TokenRollup(spark, scratch_path(spark, "token-rollup"))
-    rollup.apply("raw", count_tokens(documents, path, WORD_VOCABULARY))
+    revisable = documents.where("doc_id is not null").select("doc_id", "source", "lang", "text")
     # Written between cleaning and counting, so that a task has one Python worker at a time.
-    clean = materialize(line_quality.keep_good_documents(documents.select("doc_id", "source", "lang", "text")), "clean-documents")
-    rollup.apply("clean", count_tokens(clean, path, WORD_VOCABULARY), deleted=documents.select("doc_id"))
+    clean = materialize(line_quality.keep_good_documents(revisable), "clean-documents")
+    rollup.apply("clean", count_tokens(clean, path, WORD_VOCABULARY))
+    rollup.apply("whole", count_tokens(documents, path, WORD_VOCABULARY))
     return rollup.totals()

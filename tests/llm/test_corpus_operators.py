@@ -18,6 +18,7 @@ import xxhash
 import corpus_pipeline
 from dimwright.llm import (
     decontaminate,
+    jobs,
     language,
     line_quality,
     line_templates,
@@ -347,6 +348,17 @@ def test_rollup_adds_up_and_ignores_repeated_batches(spark, scratch):
     assert sorted(tuple(r) for r in rollup.totals().collect()) == [("a", "de", "v", 1, 4), ("a", "en", "v", 1, 5)]
 
 
+def test_token_totals_cover_every_row(spark, scratch):
+    rows = [(1, f"{PROSE}\nAll rights reserved.", "en", "web"), (2, "too short", "de", "web"), (None, PROSE, "en", "web"), (3, None, None, "x")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    want = collections.defaultdict(lambda: [0, 0])
+    for _, text, lang, source in rows:
+        want[source, lang][0] += 1
+        want[source, lang][1] += len(ids_of(text))
+    totals = jobs.token_totals(spark, scratch).collect()
+    assert {(r.source, r.lang): [r.documents, r.tokens] for r in totals} == want
+
+
 def test_forest_tells_secrets_from_other_runs(spark, docs, empty):
     draw, rows = random.Random(4), []
     for i in range(120):  # keys, hashes and file names made up for this test
