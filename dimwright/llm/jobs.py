@@ -1,8 +1,8 @@
 """Job entry points of the corpus operators, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the tables as ``<name>.parquet``: ``documents`` (doc_id,
-text, lang, source), ``pages`` (page_id, html) and ``benchmark`` (item_id,
-text).  Tokenizer files come from the folder that TOKENIZER_DIR names.
+text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id,
+html) and ``benchmark`` (item_id, text).  Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimwright.llm import decontaminate, language, line_quality, line_templates, packing, simhash, token_shards, warc
+from dimwright.llm import (
+    decontaminate,
+    filter_audit,
+    language,
+    line_quality,
+    line_templates,
+    packing,
+    simhash,
+    token_shards,
+    warc,
+    word_model,
+)
 from dimwright.llm.token_rollup import TokenRollup, count_tokens
 from dimwright.llm.tokens import tokenizer_path
 from dimwright.session import materialize, scratch_path
@@ -95,3 +106,22 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup.apply("clean", count_tokens(clean, path, WORD_VOCABULARY))
     rollup.apply("whole", count_tokens(documents, path, WORD_VOCABULARY))
     return rollup.totals()
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a word model learned from four fifths of them.
+
+    ``held_out`` marks the other fifth, on which perplexity can be measured.
+    """
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = word_model.learn_words(documents.where(~held_out))
+    return word_model.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.totals.tokens).alias("train_tokens"), "base_score", "score"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    source = f"{data_dir}/{{documents.parquet}}"  # a pattern, as a file stream takes no plain path of one file
+    return filter_audit.audit_filters(spark, source, table(spark, data_dir, "labels"))

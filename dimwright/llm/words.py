@@ -55,6 +55,16 @@ def string_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 32
+
+
+def lower_ascii(texts: pa.Array) -> pa.Array:
+    """The texts with A to Z in lower case and nulls as empty texts."""
+    data, bounds = text_bytes(texts)
+    return string_array(_LOWER[data], bounds)
+
+
 @dataclass
 class Words:
     """The words of a batch of texts.
