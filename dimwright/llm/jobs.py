@@ -17,6 +17,7 @@ from dimwright.llm import (
     line_quality,
     line_templates,
     packing,
+    phrases,
     simhash,
     token_shards,
     warc,
@@ -125,3 +126,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from the documents of each language, in every order."""
     source = f"{data_dir}/{{documents.parquet}}"  # a pattern, as a file stream takes no plain path of one file
     return filter_audit.audit_filters(spark, source, table(spark, data_dir, "labels"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language that hold together most."""
+    return phrases.mine_phrases(table(spark, data_dir, "documents"))
