@@ -3,14 +3,15 @@
 A stream reads the files of a corpus in micro-batches.  Each document gets a
 mask of the filters that it fails.  Four filters look at the text alone; the
 fifth removes a text that a smaller doc_id has too, which may arrive later.  So
-the state of each text holds its smallest doc_id so far, and when a smaller one
-comes, the count of the earlier document under its old mask is taken back and
-made again under the new one.  Counts of masks by part of the corpus are all
-that the report on the filters needs.
+the stream's state holds the smallest doc_id of each text so far, and when a
+smaller one comes, the count of the earlier document under its old mask is
+taken back and made again under the new one.  Counts of masks by part of the
+corpus are all that the report on the filters needs.
 """
 
 from __future__ import annotations
 
+import collections
 import itertools
 import uuid
 from functools import reduce
@@ -37,12 +38,17 @@ ODD = byte_mask("#$%&*|")
 #: Stands for a missing doc_id, which is smaller than none.
 NO_ID = 2**63 - 1
 
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keeps most of the state on disk, without reserving space there that small stores never fill.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+#: Texts that share one entry of the state, as reading an entry costs more than a text in it.
+TEXTS_PER_ENTRY = 100
 
 CHANGES = "part string, mask int, good boolean, toxic boolean, n long"
 SEEN = "text_key binary, part string, mask int, good boolean, toxic boolean, first_id long, n_first long, n long"
-STATE = "first_id long, parts array<string>, labels array<int>, counts array<long>"
+STATE = "texts array<binary>, first_ids array<long>, parts array<string>, labels array<int>, counts array<long>"
 
 
 def text_masks(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
@@ -90,49 +96,56 @@ def _combined(rows: DataFrame) -> DataFrame:
 
 
 def count_copies(key, frames, state):
-    """Count the new documents of one text, and anew those counted before if their copy came first."""
-    first, kept, changes = NO_ID + 1, {}, {}
-    if state.exists:
-        first, parts, labels, counts = state.get
-        kept = dict(zip(zip(parts, labels, strict=True), counts, strict=True))
-
-    def add(group: tuple[str, int], n: int, copy: int) -> None:
-        changes[(*group, copy)] = changes.get((*group, copy), 0) + n
+    """Count new documents, and anew those counted before if a copy of them came first.
 
+    The state has, for each text, the documents with its smallest doc_id:
+    one, unless rows repeat.
+    """
+    first: dict[bytes, int] = {}
+    kept: dict[bytes, dict[tuple[str, int], int]] = {}
+    changes: collections.Counter[tuple[str, int, int]] = collections.Counter()
+    if state.exists:
+        for text, first_id, part, labels, n in zip(*state.get, strict=True):
+            first[text] = first_id
+            kept.setdefault(text, {})[part, labels] = n
     for frame in frames:
-        mask = int(frame["mask"].iloc[0])  # the same for all, as it follows from the text
-        columns = [frame[c].tolist() for c in ("part", "good", "toxic", "first_id", "n_first", "n")]
-        for part, good, toxic, first_id, n_first, n in zip(*columns, strict=True):
-            group = (part, good + 2 * toxic)
-            if first_id < first:
-                for earlier, count in kept.items():
-                    add(earlier, -count, 0)
-                    add(earlier, count, COPY)
-                first, kept = first_id, {}
-            own = n_first if first_id == first else 0
-            if own:
-                kept[group] = kept.get(group, 0) + own
-                add(group, own, 0)
-            add(group, n - own, COPY)
-    parts, labels = [list(column) for column in zip(*kept, strict=True)]
-    state.update((first, parts, labels, list(kept.values())))
-    rows = [(part, mask | copy, bool(labels & 1), bool(labels & 2), n) for (part, labels, copy), n in changes.items() if n]
+        columns = [frame[c].tolist() for c in ("text_key", "part", "mask", "good", "toxic", "first_id", "n_first", "n")]
+        for text, part, mask, good, toxic, first_id, n_first, n in zip(*columns, strict=True):
+            group, own = (part, good + 2 * toxic), 0
+            if first_id < first.get(text, NO_ID + 1):
+                for earlier, count in kept.get(text, {}).items():
+                    changes[*earlier, mask] -= count
+                    changes[*earlier, mask | COPY] += count
+                first[text], kept[text] = first_id, {}
+            if first_id == first[text]:
+                own = n_first
+                kept[text][group] = kept[text].get(group, 0) + own
+                changes[*group, mask] += own
+            changes[*group, mask | COPY] += n - own
+    entries = [(text, first[text], *group, n) for text, groups in kept.items() for group, n in groups.items()]
+    state.update(tuple(list(column) for column in zip(*entries, strict=True)))
+    rows = [(part, mask, bool(labels & 1), bool(labels & 2), n) for (part, labels, mask), n in changes.items() if n]
     yield pd.DataFrame(rows, columns=["part", "mask", "good", "toxic", "n"])
 
 
-def count_masks(spark: SparkSession, source: str, labels: DataFrame, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def count_masks(
+    spark: SparkSession, source: str, labels: DataFrame, folder: str, entries: int, files_per_batch: int = 1000
+) -> DataFrame:
     """Read the new files of ``source``, a folder or pattern (doc_id, text, lang), and return how many documents fail which filters.
 
     ``labels`` (doc_id, quality, toxic) may cover some documents; of several
     rows for one, any 1 counts.  Returns part (lang), mask, good, toxic and n.
     State and counts stay in ``folder``: a later call reads only files that
-    came since, and a batch that is repeated after a failure counts once.  A
+    came since, and a batch that is repeated after a failure counts once.
+    ``entries`` is the number of entries of the state that all texts share,
+    and stays the same for a folder.  A
     null text is an empty one, a null lang an empty part, and a document
     without doc_id comes after all others; rows that repeat both doc_id and
     text are not copies of each other.
     """
-    if spark.conf.get(PROVIDER_CONF, None) is None:
-        spark.conf.set(PROVIDER_CONF, ROCKSDB)  # keeps most of the state on disk
+    for key, value in STATE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     flags = [F.coalesce(F.max(F.col(c) == 1), F.lit(False)).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))]
     known = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*flags)
     known = materialize(known, "document-labels")
@@ -140,7 +153,8 @@ def count_masks(spark: SparkSession, source: str, labels: DataFrame, folder: str
     rows = _judged(stream).join(known, "doc_id", "left")
     flag = lambda c: F.coalesce(c, F.lit(False)).alias(c)
     rows = rows.select("text_key", "part", "mask", flag("good"), flag("toxic"), F.coalesce("doc_id", F.lit(NO_ID)).alias("first_id"))
-    changes = _combined(rows).groupBy("text_key").applyInPandasWithState(count_copies, CHANGES, STATE, "update", "NoTimeout")
+    entry = F.pmod(F.xxhash64("text_key"), F.lit(entries))
+    changes = _combined(rows).withColumn("entry", entry).groupBy("entry").applyInPandasWithState(count_copies, CHANGES, STATE, "update", "NoTimeout")
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n"))
@@ -193,4 +207,5 @@ def filter_orders(counts: DataFrame) -> DataFrame:
 
 def audit_filters(spark: SparkSession, source: str, labels: DataFrame) -> DataFrame:
     """The report of :func:`filter_orders` on all files of ``source``, read afresh."""
-    return filter_orders(count_masks(spark, source, labels, scratch_path(spark, "filter-audit")))
+    entries = spark.read.parquet(source).count() // TEXTS_PER_ENTRY + 1
+    return filter_orders(count_masks(spark, source, labels, scratch_path(spark, "filter-audit"), entries))
