@@ -31,6 +31,10 @@ TILE_BITS = 10
 FULL_TILE = 1 << 15
 #: Full tiles that a task keeps before it passes their counts on.
 KEPT_TILES = 8
+#: Frequent pairs that are sent to all tasks, at 12 bytes each.
+SENT_PAIRS = 4_000_000
+
+NUMBERED = "slice long, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -122,52 +126,79 @@ def _ranked(frequent: DataFrame, *ties: str) -> DataFrame:
     return materialize(dense_ids(positioned(frequent.repartitionByRange(*order), order, "frequent"), "id"), "ranked")
 
 
-def _renumbered(slices: DataFrame, found: DataFrame, pairs: bool) -> DataFrame:
-    """Put new numbers in place of old ones, or of pairs; runs that hold no pair of numbers any more go.
+def _runs(renamed: np.ndarray) -> bytes | None:
+    """Numbers that still have a neighbour, with one 0 after each run of them; nothing if there are none."""
+    known = np.concatenate([[False], renamed > 0, [False]])
+    paired = known[1:-1] & (known[:-2] | known[2:])
+    stays = paired | np.append(False, paired[:-1])
+    return np.where(paired, renamed, 0)[stays].astype(np.uint32).tobytes() if paired.any() else None
 
-    ``found`` has, for each slice, the old numbers (a, or a and b) that stay and their id.
-    """
+
+def _words_numbered(slices: DataFrame, found: DataFrame) -> DataFrame:
+    """Put the ids of frequent words (slice, a, id) in place of the numbers of each slice."""
 
     def run(old: pa.Table, new: pa.Table) -> pa.Table:
-        out = {"slice": [], "numbers": []}
-        for number, held in zip(old.column("slice").to_pylist(), old.column("numbers"), strict=True):
+        out = []
+        for held in old.column("numbers"):
             numbers = np.frombuffer(held.as_buffer(), dtype=np.uint32)
-            ids = new.column("id").to_numpy()
-            renamed = np.zeros(len(numbers), dtype=np.uint32)
-            if pairs:
-                at, a, b = neighbours(held.as_buffer())
-                keys = new.column("a").to_numpy() << 32 | new.column("b").to_numpy()
-                order = np.argsort(keys)
-                keys, ids = np.append(keys[order], -1), np.append(ids[order], 0)
-                place = np.searchsorted(keys[:-1], a << 32 | b)
-                renamed[at] = np.where(keys[place] == a << 32 | b, ids[place], 0)
-            else:
-                names = np.zeros(int(numbers.max()) + 1, dtype=np.uint32)
-                names[new.column("a").to_numpy()] = ids
-                renamed[:] = names[numbers]
-            known = np.concatenate([[False], renamed > 0, [False]])
-            paired = known[1:-1] & (known[:-2] | known[2:])
-            stays = paired | np.append(False, paired[:-1])  # and one 0 after each run
-            if paired.any():
-                out["slice"].append(number)
-                out["numbers"].append(np.where(paired, renamed, 0)[stays].astype(np.uint32).tobytes())
-        return pa.table(out, schema=pa.schema([("slice", pa.int64()), ("numbers", pa.binary())]))
+            names = np.zeros(int(numbers.max()) + 1, dtype=np.uint32)
+            names[new.column("a").to_numpy()] = new.column("id").to_numpy()
+            out.append(_runs(names[numbers]))
+        return pa.table([old.column("slice"), pa.array(out, pa.binary())], ["slice", "numbers"])
+
+    return _cogrouped(slices, found, run)
 
+
+def _cogrouped(slices: DataFrame, found: DataFrame, run) -> DataFrame:
     left = slices.select("slice", "numbers").groupBy("slice")
     right = found.withColumn("slice", F.col("slice") + 0).groupBy("slice")  # a new column, as both come from one table
-    return materialize(left.cogroup(right).applyInArrow(run, "slice long, numbers binary"), "numbered-texts")
+    return materialize(left.cogroup(right).applyInArrow(run, NUMBERED).where("numbers is not null"), "numbered-texts")
 
 
-def _pairs_of_slices(slices: DataFrame) -> DataFrame:
-    def run(batches):
+def _with_pairs(held, keys: np.ndarray, ids: np.ndarray) -> bytes | None:
+    """Put an id in place of each pair of neighbours that is among the sorted ``keys``."""
+    at, a, b = neighbours(held)
+    wanted = a << 32 | b
+    place = np.searchsorted(keys, wanted)
+    found = np.append(keys, -1)[place] == wanted
+    renamed = np.zeros(at[-1] + 1 if len(at) else 0, dtype=np.uint32)
+    renamed[at[found]] = ids[place[found]]
+    return _runs(renamed)
+
+
+def _pairs_numbered(slices: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Put the ids of frequent pairs (a, b, id) in place of their first numbers.
+
+    Up to SENT_PAIRS of them go to all tasks; more are joined with the pairs
+    of each slice, so that a task has only those it needs.
+    """
+    key = F.shiftleft("a", 32).bitwiseOR(F.col("b")).alias("key")
+    if pairs.count() <= SENT_PAIRS:
+        sent = pairs.select(key, "id").toArrow().sort_by("key")
+        keys, ids = sent.column("key").to_numpy(), sent.column("id").to_numpy().astype(np.uint32)
+
+        def rename(batches):
+            for batch in batches:
+                out = pa.array([_with_pairs(held.as_buffer(), keys, ids) for held in batch.column("numbers")], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("slice"), out], ["slice", "numbers"])
+
+        return materialize(slices.select("slice", "numbers").mapInArrow(rename, NUMBERED).where("numbers is not null"), "numbered-texts")
+
+    def ask(batches):
         for batch in batches:
-            for number, numbers in zip(batch.column("slice").to_pylist(), batch.column("numbers"), strict=True):
-                _, a, b = neighbours(numbers.as_buffer())
+            for number, held in zip(batch.column("slice").to_pylist(), batch.column("numbers"), strict=True):
+                _, a, b = neighbours(held.as_buffer())
                 keys = np.unique(a << 32 | b)
-                columns = [pa.array(np.full(len(keys), number)), pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF)]
-                yield pa.RecordBatch.from_arrays(columns, ["slice", "a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number)), pa.array(keys)], ["slice", "key"])
+
+    def run(old: pa.Table, new: pa.Table) -> pa.Table:
+        new = new.sort_by("key")
+        keys, ids = new.column("key").to_numpy(), new.column("id").to_numpy()
+        out = pa.array([_with_pairs(held.as_buffer(), keys, ids) for held in old.column("numbers")], pa.binary())
+        return pa.table([old.column("slice"), out], ["slice", "numbers"])
 
-    return slices.mapInArrow(run, "slice long, a long, b long")
+    asked = slices.select("slice", "numbers").mapInArrow(ask, "slice long, key long")
+    return _cogrouped(slices, asked.join(pairs.select(key, "id"), "key"), run)
 
 
 def frequent_phrases(docs: DataFrame, options: PhraseOptions = PhraseOptions()) -> tuple[DataFrame, DataFrame]:
@@ -177,7 +208,7 @@ def frequent_phrases(docs: DataFrame, options: PhraseOptions = PhraseOptions())
     counted = materialize(seen.groupBy("lang", "word").agg(F.sum("n").alias("n")), "counted-words")
     frequent = F.col("n") >= options.min_count
     words = _ranked(counted.where(frequent), "lang", "word")
-    slices = _renumbered(slices, seen.join(words.drop("n"), ["lang", "word"]).select("slice", "a", "id"), pairs=False)
+    slices = _words_numbered(slices, seen.join(words.drop("n"), ["lang", "word"]).select("slice", "a", "id"))
     level = words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.lit(1).alias("words"), "n")
     levels = [level]
     for length in range(2, options.max_words + 1):
@@ -189,7 +220,7 @@ def frequent_phrases(docs: DataFrame, options: PhraseOptions = PhraseOptions())
         level = materialize(level, "phrases")
         levels.append(level)
         if length < options.max_words:
-            slices = _renumbered(slices, _pairs_of_slices(slices).join(pairs.drop("n"), ["a", "b"]), pairs=True)
+            slices = _pairs_numbered(slices, pairs)
     phrases = reduce(DataFrame.union, levels).select("lang", "phrase", "words", "n")
     return phrases, counted.groupBy("lang").agg(F.sum("n").alias("total"))
 
