@@ -87,6 +87,16 @@ def null_count(cols: Sequence[str]) -> Column:
     return total
 
 
+def text_equals(column: str | Column, value: str | Column | None, collation: str | None = None) -> Column:
+    """Whether a text equals ``value``: exactly, or as ``collation`` compares (UNICODE_CI_AI: case and accents aside).
+
+    An exact comparison reaches the file scan as a pushed-down filter; one by
+    collation runs on the rows read.
+    """
+    text, wanted = F.col(column) if isinstance(column, str) else column, value if isinstance(value, Column) else F.lit(value)
+    return text == wanted if collation is None else F.collate(text, collation) == F.collate(wanted.cast("string"), collation)
+
+
 def _fold(value: str | None) -> str | None:
     if value is None:
         return None

@@ -11,13 +11,16 @@ to the driver except single summary rows and row counts.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimwright.plans import catalogue, checks, pricing, staging, stored_reports, workforce, workforce_load
-from dimwright.plans.star import complete_rows, fact_rows
+from dimwright.plans.star import WAREHOUSE_TABLES, complete_rows, fact_rows
 from dimwright.plans.warehouse import open_warehouse, publish_star, warehouse_rows
 from dimwright.session import warehouse_root
+from dimwright.sources.names import name_tables
 from dimwright.sources.store import TableStore, new_build_id
 from dimwright.sources.tables import read_departments, read_employees, read_staging
 from dimwright.streaming import ingest
@@ -154,6 +157,10 @@ def lowest_price_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.lowest_price_listings(read_staging(spark, data_dir))
 
 
+def one_listing_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.one_listing_per_model(read_staging(spark, data_dir))
+
+
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.brand_spelling_variants(read_staging(spark, data_dir))
 
@@ -266,6 +273,25 @@ def reports_over_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_reports.stored_reports(tables)
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str, database: str = "phones") -> DataFrame:
+    """Name the nine tables of the newest build in a database; builds the warehouse if there is none.
+
+    Returns table_name, column_names and row_count, read back by name.
+    """
+    store = phone_store(spark, data_dir)
+    try:
+        open_warehouse(store)
+    except LookupError:
+        publish_star(read_staging(spark, data_dir), store)
+    named = name_tables(store, WAREHOUSE_TABLES, database)
+    columns = lambda df: F.array(*[F.lit(c) for c in df.columns])
+    rows = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), columns(df).alias("column_names"), "row_count")
+        for name, df in named.items()
+    ]
+    return reduce(DataFrame.union, rows)
+
+
 # Streams ------------------------------------------------------------------------------
 
 
@@ -354,6 +380,11 @@ def employees_in_location(spark: SparkSession, data_dir: str, location: str | No
     return workforce.employees_in_location(*_workforce(spark, data_dir), location=location)
 
 
+def staff_lookup(spark: SparkSession, data_dir: str, terms: str = "it,RESEAU,dhaka") -> DataFrame:
+    """Employees found by name, department or location, whatever the case and accents; commas part the terms."""
+    return workforce.staff_lookup(*_workforce(spark, data_dir), terms=terms.split(","))
+
+
 def salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.salary_ranking(read_employees(spark, data_dir))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,19 @@ def leading_rows(df: DataFrame, key: Column, k: int) -> DataFrame:
     return keyed.where(F.col("_key") >= keys.agg(F.min("_key")).scalar()).drop("_key").dropDuplicates()
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One whole row for each combination of ``keys``: the first by ``order``, then by the other columns.
+
+    All columns count ascending, with nulls after values; null keys are equal.
+    Rows are compared in an aggregate that each task applies to its own rows
+    first, so a key that many rows share moves once per task.
+    """
+    rest = [*order, *[c for c in df.columns if c not in keys and c not in order]]
+    ranked = F.struct(*[part for i, c in enumerate(rest) for part in (F.col(c).isNull().alias(f"_{i}"), F.col(c))])
+    first = df.groupBy(*keys).agg(F.min(ranked).alias("_first"))
+    return first.select(*[F.col(c) if c in keys else F.col("_first").getField(c).alias(c) for c in df.columns])
+
+
 def most_frequent(df: DataFrame, column: str | Column, name: str, count_name: str) -> DataFrame:
     """The commonest value of ``column`` (null is a value too) and its count.
 

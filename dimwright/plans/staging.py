@@ -7,10 +7,13 @@ before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimwright.functions.columns import all_present, fold_text, null_count, trim_text
+from dimwright.operators.aggregates import first_per_key
 from dimwright.operators.joins import broadcast_if_small
 from dimwright.plans.star import distinct_staging_rows, staging_violations
 from dimwright.sources.tables import ATTRIBUTE_COLUMNS, STAGING_COLUMNS
@@ -119,3 +122,19 @@ STAGING_CHECK_SQL = """SELECT rule, violations FROM (
   UNION ALL SELECT 'long_processor_brand', COUNT(*) FILTER (WHERE length(processor_brand) > 100) FROM smartphones
   UNION ALL SELECT 'long_os', COUNT(*) FILTER (WHERE length(os) > 100) FROM smartphones
 ) WHERE violations > 0"""
+
+
+def one_listing_per_model(
+    staging: DataFrame, keys: Sequence[str] = ("brand_name", "model"), order: Sequence[str] = ("price",)
+) -> DataFrame:
+    """One complete listing for each phone model, the cheapest; listings without a price come last."""
+    return first_per_key(staging, keys, order)
+
+
+ONE_LISTING_PER_MODEL_SQL = """SELECT * FROM smartphones QUALIFY ROW_NUMBER() OVER (PARTITION BY brand_name, model
+  ORDER BY price NULLS LAST, avg_rating NULLS LAST, five_g_or_not NULLS LAST, processor_brand NULLS LAST,
+    num_cores NULLS LAST, processor_speed NULLS LAST, battery_capacity NULLS LAST, fast_charging_available NULLS LAST,
+    fast_charging NULLS LAST, ram_capacity NULLS LAST, internal_memory NULLS LAST, screen_size NULLS LAST,
+    refresh_rate NULLS LAST, num_rear_cameras NULLS LAST, os NULLS LAST, primary_camera_rear NULLS LAST,
+    primary_camera_front NULLS LAST, extended_memory_available NULLS LAST, resolution_height NULLS LAST,
+    resolution_width NULLS LAST) = 1"""

@@ -11,12 +11,14 @@ DuckDB reference query beside it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimwright.functions.columns import exact_mean
+from dimwright.functions.columns import exact_mean, text_equals
 from dimwright.operators.joins import broadcast_if_small
 from dimwright.operators.keys import rank_by
 
@@ -177,33 +179,35 @@ FROM departments d JOIN employees e ON d.id = e.department_id
 GROUP BY d.id, d.name HAVING SUM(e.salary) > COUNT(e.salary) * 50000"""
 
 
-def _members_of(emp: DataFrame, dept: DataFrame, column: str, value, limit: int) -> DataFrame:
+def _members_of(
+    emp: DataFrame, dept: DataFrame, column: str, value: str | None, limit: int | None, collation: str | None
+) -> DataFrame:
     """Employees joined to departments whose ``column`` equals ``value`` (null matches nothing)."""
-    chosen = dept.where(F.col(column) == F.lit(value)).select(
+    chosen = dept.where(text_equals(column, value, collation)).select(
         F.col("id").alias("_dept_id"), F.col("name").alias("_dept_name"), F.col("location").alias("_dept_location")
     )
     return emp.join(broadcast_if_small(chosen, limit), emp["department_id"] == F.col("_dept_id"))
 
 
 def employees_in_department(
-    emp: DataFrame, dept: DataFrame, dept_name: str | None = "IT", limit: int | None = None
+    emp: DataFrame, dept: DataFrame, dept_name: str | None = "IT", limit: int | None = None, collation: str | None = None
 ) -> DataFrame:
-    """Employees of every department with this exact name."""
-    return _members_of(emp, dept, "name", dept_name, limit).select("name", "salary", "joining_date")
+    """Employees of every department with this name, compared exactly unless a ``collation`` is given."""
+    return _members_of(emp, dept, "name", dept_name, limit, collation).select("name", "salary", "joining_date")
 
 
 def department_employee_count(
-    emp: DataFrame, dept: DataFrame, dept_name: str | None = "IT", limit: int | None = None
+    emp: DataFrame, dept: DataFrame, dept_name: str | None = "IT", limit: int | None = None, collation: str | None = None
 ) -> DataFrame:
     """One row: how many employees the departments with this name have (0 if none)."""
-    return _members_of(emp, dept, "name", dept_name, limit).agg(F.count(F.lit(1)).alias("employee_count"))
+    return _members_of(emp, dept, "name", dept_name, limit, collation).agg(F.count(F.lit(1)).alias("employee_count"))
 
 
 def employees_in_location(
-    emp: DataFrame, dept: DataFrame, location: str | None = "Dhaka", limit: int | None = None
+    emp: DataFrame, dept: DataFrame, location: str | None = "Dhaka", limit: int | None = None, collation: str | None = None
 ) -> DataFrame:
-    """Employees whose department is at this exact location."""
-    return _members_of(emp, dept, "location", location, limit).select(
+    """Employees whose department is at this location, compared exactly unless a ``collation`` is given."""
+    return _members_of(emp, dept, "location", location, limit, collation).select(
         "name", F.col("_dept_name").alias("department"), F.col("_dept_location").alias("location")
     )
 
@@ -231,3 +235,21 @@ def department_salary_ranking(emp: DataFrame) -> DataFrame:
 DEPARTMENT_SALARY_RANKING_SQL = """SELECT department_id, name, salary,
   CAST(RANK() OVER (PARTITION BY department_id ORDER BY salary DESC NULLS LAST) AS BIGINT) AS salary_rank
 FROM employees"""
+
+
+def staff_lookup(
+    emp: DataFrame, dept: DataFrame, terms: Sequence[str], collation: str | None = "UNICODE_CI_AI", limit: int | None = None
+) -> DataFrame:
+    """Employees whose own name, department or location equals a search term, by default whatever its case and accents.
+
+    One row for each term and employee; white space counts, and nulls match nothing.
+    """
+    d = dept.select(F.col("id").alias("_dept_id"), F.col("name").alias("department"), "location")
+    staff = emp.join(broadcast_if_small(d, limit), F.col("department_id") == F.col("_dept_id"), "left")
+
+    def meets(term: str) -> Column:
+        same = [F.coalesce(text_equals(c, term, collation), F.lit(False)) for c in (emp["name"], "department", "location")]
+        return F.when(reduce(Column.__or__, same), F.lit(term))
+
+    found = F.array_compact(F.array(F.lit(None).cast("string"), *[meets(term) for term in dict.fromkeys(terms)]))
+    return staff.select(F.explode(found).alias("term"), emp["id"], emp["name"], "department", "location")

@@ -19,7 +19,7 @@ from dimwright.operators.quality import (
     rows_with_bad_key,
 )
 from dimwright.session import materialize
-from dimwright.sources.store import TableStore
+from dimwright.sources.store import TableStore, new_build_id
 from dimwright.sources.tables import DEPARTMENTS_SCHEMA, EMPLOYEES_SCHEMA
 
 # Declared maximum length, in characters, of the workforce text columns.
@@ -114,3 +114,43 @@ def load_workforce(emp: DataFrame, dept: DataFrame, store: TableStore, limit: in
 
 
 VIOLATIONS_SCHEMA = "table_name string, id bigint, rule string"
+
+
+def delivery_violations(delivery: DataFrame, emp: DataFrame, dept: DataFrame) -> DataFrame:
+    """The rows of a delivery that break a rule beside the stored workforce, each once.
+
+    An id has to be there, once, and not stored yet; a department_id is null
+    or stored; a name has at most 50 characters.
+    """
+    taken = emp.select(F.col("id").alias("_id"))
+    repeated = delivery.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1 and id is not null").select(F.col("id").alias("_id"))
+    clashing = taken.union(repeated).distinct()
+    known = dept.select(F.col("id").alias("_dept")).where("_dept is not null").distinct()
+    checked = delivery.join(clashing, F.col("id") == F.col("_id"), "left").join(known, F.col("department_id") == F.col("_dept"), "left")
+    bad_department = F.col("department_id").isNotNull() & F.col("_dept").isNull()
+    too_long = F.coalesce(F.char_length("name") > TEXT_LIMIT, F.lit(False))
+    return checked.where(F.col("id").isNull() | F.col("_id").isNotNull() | bad_department | too_long).select(*delivery.columns)
+
+
+def add_employees(delivery: DataFrame, store: TableStore) -> int:
+    """Add new employees to the stored workforce and return how many, or add none of them.
+
+    Only the delivery is written, as a part of a new build that extends the
+    stored one.  If any of its rows breaks a rule, :class:`WorkforceRejected`
+    carries those rows.  Run one delivery at a time: of two that start from
+    the same build, readers see the one committed last.
+    """
+    tables = ["departments", "employees"]
+    base = store.latest_build(tables)
+    stored = store.read_set(tables, base)
+    rows = materialize(conform_types(delivery, EMPLOYEES_SCHEMA), "delivery")
+    violations = materialize(delivery_violations(rows, stored["employees"], stored["departments"]), "delivery-violations")
+    total, added = violations.count(), rows.count()
+    if total:
+        raise WorkforceRejected(violations, total)
+    if added:
+        build_id = new_build_id()
+        store.stage(build_id, "departments", stored["departments"].limit(0))
+        store.stage(build_id, "employees", rows)
+        store.commit(build_id, {t: stored[t].count() + (added if t == "employees" else 0) for t in tables}, extends=base)
+    return added

@@ -59,7 +59,7 @@ class TableStore:
         With ``extends``, a committed build that has the same tables, their
         rows belong to the new set too.
         """
-        parts = [*(self._parts(extends) if extends else []), build_id]
+        parts = [*(self.parts(extends) if extends else []), build_id]
         committed_at = datetime.datetime.now(datetime.UTC).isoformat(timespec="microseconds")
         record = self.spark.createDataFrame([(build_id, list(counts), dict(counts), committed_at, parts)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{build_id}")
@@ -96,7 +96,7 @@ class TableStore:
             raise LookupError(f"no committed build under {self.root} holds {wanted}")
         return row["b"]
 
-    def _parts(self, build_id: str) -> list[str]:
+    def parts(self, build_id: str) -> list[str]:
         """The builds whose files make up a committed one, oldest first."""
         row = self._commits().where(F.col("build_id") == build_id).first()
         return (row and row["parts"]) or [build_id]
@@ -108,5 +108,5 @@ class TableStore:
     def read_set(self, tables: Iterable[str], build_id: str | None = None) -> dict[str, DataFrame]:
         """Read several tables, all from ``build_id`` or from the newest build holding every one of them."""
         names = list(tables)
-        parts = self._parts(build_id or self.latest_build(names))
+        parts = self.parts(build_id or self.latest_build(names))
         return {name: self.spark.read.parquet(*[self.build_path(part, name) for part in parts]) for name in names}
