@@ -1,14 +1,16 @@
 """Lines that recur across documents, also where a field in them varies.
 
 A line is filed like a log message in a tree of fixed depth: by its number of
-words, then by its leading words, in which anything with a digit is a field.
-A line with more fields than other words, such as a row of figures, is data
-and recurs only where all its words do.
-In the rest of the line, one or two quarters may vary as well; in short lines,
-and for two quarters, only where many values are found in them and enough
-other words are the same.  So every line belongs to a handful of templates, each of which is one number; counting documents per template needs
-no comparison of lines, and a template shared by any number of lines is added
-up before it is shuffled.
+words, then by its leading words.  Equal lines recur wherever they stand.  What
+differs between lines is a field only if many different values stand there in
+many documents while the other words stay the same: a word with digits, or the
+words of one or two quarters of the rest of the line.  Two sentences that are
+alike but for a name or a figure state two facts, and both stay.  A line with
+more fields than other words, such as a row of figures, is data and has none.
+
+Every line belongs to a handful of templates, each of which is one number;
+counting documents per template needs no comparison of lines, and a template
+shared by any number of lines is added up before it is shuffled.
 """
 
 from __future__ import annotations
@@ -36,10 +38,8 @@ MIN_FIXED = 2
 STRETCHES = 4
 #: Stretches that may vary: each one, and every two.
 VARYING = [(k,) for k in range(STRETCHES)] + list(combinations(range(STRETCHES), 2))
-#: In lines from so many words on, two values are enough for one stretch to vary.
-FIELD_FROM = 12
-#: Different lines that make a field elsewhere, since two alike may be mere prose.
-MANY_VALUES = 3
+#: Different lines, and documents with them, that make a field of what differs.
+MANY_VALUES = 10
 
 #: A document that loses at least this share of its text to earlier ones is a copy, not a document of its own.
 COPIED = 0.8
@@ -60,16 +60,17 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class FiledLines:
-    """The lines of a batch of texts with the number of each one's first template.
+    """The lines of a batch of texts, each with a number for its words and one for its template.
 
-    That template has fields only where words have digits, and none if these
-    are the greater part.  The words of line ``i`` are ``firsts[i]`` to
+    That template has fields where words have digits, and none if these are
+    the greater part.  The words of line ``i`` are ``firsts[i]`` to
     ``firsts[i + 1]``; ``marks`` are their shares in the number, ``fixed``
     tells which are no field, and ``worded`` which lines have enough of them.
     """
 
     data: np.ndarray
     lines: Lines
+    exact: np.ndarray
     numbers: np.ndarray
     firsts: np.ndarray
     marks: np.ndarray
@@ -92,17 +93,17 @@ def file_lines(texts: pa.Array) -> FiledLines:
     varies = (sum_between(DIGITS[text_bytes(words.distinct)[0]], offsets) > 0)[words.codes]
     fields = sum_between(varies, firsts)
     worded = (count - fields >= MIN_FIXED) & (2 * fields <= count)
-    hashes = np.where(varies & np.repeat(worded, count), np.uint64(0), hashes[words.codes])
-    place = np.arange(len(words.codes)) - np.repeat(firsts[:-1], count)
-    marks = _mix(hashes ^ _mix(place.astype(np.uint64) + np.uint64(1)))
-    numbers = _sums(marks, firsts) + _mix(count.astype(np.uint64))
-    return FiledLines(data, lines, numbers, firsts, marks, ~varies, worded)
+    place = _mix((np.arange(len(words.codes)) - np.repeat(firsts[:-1], count)).astype(np.uint64) + np.uint64(1))
+    own = _mix(hashes[words.codes] ^ place)
+    marks = np.where(varies & np.repeat(worded, count), _mix(place), own)
+    exact, numbers = (_sums(m, firsts) + _mix(count.astype(np.uint64)) for m in (own, marks))
+    return FiledLines(data, lines, exact, numbers, firsts, marks, ~varies, worded)
 
 
 def line_templates(filed: FiledLines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line the number of its leaf, and an array of template numbers with a mask of those that exist.
 
-    Template numbers are odd where only many values make a field.
+    Numbers of templates with fields are odd.
     """
     count = np.diff(filed.firsts)
     lead, rest = np.minimum(count, DEPTH), np.maximum(count - DEPTH, 0)
@@ -110,24 +111,24 @@ def line_templates(filed: FiledLines) -> tuple[np.ndarray, np.ndarray, np.ndarra
     marks = np.append(np.uint64(0), np.cumsum(filed.marks, dtype=np.uint64))
     fixed = np.append(0, np.cumsum(filed.fixed))
     leaves = _mix(filed.numbers - (marks[cuts[-1]] - marks[cuts[0]]))
-    keys, exists = np.empty((len(count), 1 + len(VARYING)), dtype=np.uint64), np.empty((len(count), 1 + len(VARYING)), bool)
-    keys[:, 0], exists[:, 0] = filed.numbers & ~np.uint64(1), count >= MIN_WORDS
-    for way, stretches in enumerate(VARYING, 1):
+    keys, exists = np.empty((len(count), 2 + len(VARYING)), dtype=np.uint64), np.empty((len(count), 2 + len(VARYING)), bool)
+    keys[:, 0], exists[:, 0] = filed.exact & ~np.uint64(1), count >= MIN_WORDS
+    keys[:, 1], exists[:, 1] = filed.numbers | np.uint64(1), exists[:, 0] & (filed.numbers != filed.exact)
+    for way, stretches in enumerate(VARYING, 2):
         number, left, filled = filed.numbers + np.uint64(way), np.diff(fixed[filed.firsts]), filed.worded
         for k in stretches:
             number = number - (marks[cuts[k + 1]] - marks[cuts[k]])
             left = left - (fixed[cuts[k + 1]] - fixed[cuts[k]])
             filled = filled & (cuts[k + 1] > cuts[k])
-        plain = (count >= FIELD_FROM) & (len(stretches) == 1)
-        keys[:, way] = _mix(number) & ~np.uint64(1) | ~plain
-        exists[:, way] = filled & (plain | (left >= DEPTH + len(stretches)))
+        keys[:, way] = _mix(number) | np.uint64(1)
+        exists[:, way] = filled & (left >= DEPTH + len(stretches))
     return leaves, keys, exists
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """For each document, the lines whose template an earlier document has already.
 
-    Returns doc_id and lines, a list of first template numbers.  Earlier means
+    Returns doc_id and lines, a list of the numbers of their words.  Earlier means
     a smaller doc_id, so of every template one document keeps its lines.
     """
 
@@ -138,7 +139,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
             line = np.flatnonzero(exists[:, 0])
             bounds = np.append(0, np.cumsum(exists[line].sum(axis=1))).astype(np.int32)
             columns = [batch.column("doc_id").take(pa.array(filed.lines.row_of_line()[line]))]
-            columns += [pa.array(filed.numbers[line].view(np.int64)), pa.array(leaves[line].view(np.int64))]
+            columns += [pa.array(filed.exact[line].view(np.int64)), pa.array(leaves[line].view(np.int64))]
             columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[line][exists[line]].view(np.int64))))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "leaf", "templates"])
 
@@ -149,10 +150,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     leaves = filed.groupBy("leaf").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     shared = materialize(filed.join(leaves.select("leaf"), "leaf").select("doc_id", "line", "templates"), "shared-leaves")
     shared = shared.select("doc_id", "line", F.explode("templates").alias("template"))
-    # Different lines are counted as bits of one number, which is added up before it is shuffled.
-    values = F.expr("bit_count(bit_or(shiftleft(1L, cast(pmod(line, 64) as int))))").alias("n_values")
-    first = shared.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), values)
-    first = first.where(f"first < last and (template & 1 = 0 or n_values >= {MANY_VALUES})").select("template", "first")
+    # Different lines and documents are counted as bits of one number, which is added up before it is shuffled.
+    bits = lambda c: F.expr(f"bit_count(bit_or(shiftleft(1L, cast(pmod({c}, 64) as int))))")
+    many = F.least(bits("line"), bits("xxhash64(doc_id)")).alias("many")
+    first = shared.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), many)
+    first = first.where(f"first < last and (template & 1 = 0 or many >= {MANY_VALUES})").select("template", "first")
     later = shared.join(first, "template").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
@@ -180,7 +182,7 @@ def drop_recurring_lines(docs: DataFrame, drop_copied: bool = False) -> DataFram
             dropped = batch.column(width)
             row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(dropped).fill_null(0).to_numpy(zero_copy_only=False))
             pairs = _mix(dropped.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + row.astype(np.uint64))
-            own = _mix(filed.numbers + filed.lines.row_of_line().astype(np.uint64))
+            own = _mix(filed.exact + filed.lines.row_of_line().astype(np.uint64))
             clean = without_lines(filed.data, filed.lines, np.isin(own, pairs))
             clean = pc.if_else(texts.is_null(), None, clean.cast(texts.type))
             columns = [*batch.columns[:width]]

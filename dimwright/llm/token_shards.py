@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimwright.llm.files import new_file, open_input, open_output
+from dimwright.llm.files import MAX_TASKS, new_file, open_input, open_output
 from dimwright.llm.tokens import encoder, with_end
 from dimwright.llm.words import text_slices
 from dimwright.session import materialize, scratch_path
@@ -208,5 +208,6 @@ def read_token_shards(shards: DataFrame, with_ids: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", token_ids binary" * with_ids
-    # Each row stands for a whole file, so they are dealt out singly.
-    return shards.select("path", "start").repartition(F.col("path")).mapInArrow(read, schema)
+    # Each row stands for a whole file, so they are dealt out singly, however short the list is.
+    tasks = min(max(1, shards.count()), MAX_TASKS)
+    return shards.select("path", "start").repartition(tasks, "path").mapInArrow(read, schema)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.llm.files import new_file, open_input, open_output
+from dimwright.llm.files import MAX_TASKS, new_file, open_input, open_output
 from dimwright.session import materialize, scratch_path
 
 MAGIC = b"\x1f\x8b\x08"
@@ -188,7 +188,10 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES, with_payload
     """
     schema = RECORDS + ", payload binary" * with_payload
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")))
-    ranges = files.where("length > 0").select("path", starts.alias("start")).repartition("path", "start")
+    ranges = files.where("length > 0").select("path", starts.alias("start"))
+    # Each row stands for many megabytes, so none may be merged into one task with others by the size of the list.
+    tasks = max(1, files.agg(F.coalesce(F.sum(F.ceil(F.col("length") / split_bytes)), F.lit(0))).first()[0])
+    ranges = ranges.repartition(min(tasks, MAX_TASKS), "path", "start")
     names = [part.split()[0] for part in schema.split(", ")]
 
     def batch_of(rows: list[dict]) -> pa.RecordBatch:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dimwright.llm import (
@@ -196,9 +197,9 @@ def test_notices_count_as_lost_text():
 
 
 def test_recurring_lines_stay_in_one_document(spark, docs, empty):
-    shared, other = PROSE, PROSE.replace("lazy", "sleepy").replace("dog", "cat")
-    rows = [(1, f"own one here\n{shared}\nok", "x"), (2, f"{other}\nown two here\nok", "x"), (3, f"seen 14 times\n{shared}", "x")]
-    rows += [(4, "seen 15 times", "x"), (5, None, "x"), (6, "", "x")]
+    shared = PROSE
+    rows = [(1, f"own one here\n{shared}\nok", "x"), (2, f"{shared}\nown two here\nok", "x"), (3, f"seen 14 times\n{shared}", "x")]
+    rows += [(4, "seen 14 times", "x"), (5, None, "x"), (6, "", "x")]
     got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string, lines string"))
     assert {r.doc_id: r.text for r in got.collect()} == {
         1: rows[0][1], 2: "own two here\nok", 3: "seen 14 times", 4: "", 5: None, 6: ""
@@ -209,17 +210,45 @@ def test_recurring_lines_stay_in_one_document(spark, docs, empty):
 
 def test_names_in_recurring_lines_are_fields(spark):
     short, long = "This post was written by {}", "This was filed by {} under the heading of local news and letters to {} in print"
-    names = ["Alice", "Bob", "Carol", "Dora", "Emil", "Fritz"]
+    names = ["Alice", "Bob", "Carol", "Dora", "Emil", "Fritz", "Gita", "Hans", "Ines", "Jean", "Karl", "Lena", "Mona", "Nils", "Olga", "Paul"]
     texts = [f"{short.format(a)}\nmine {a} alone\n{long.format(a, b)}" for a, b in zip(names, names[::-1], strict=True)]
     texts += ["We went home by the river", "We went home by the road"]
     got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    want = [texts[0], *[f"mine {a} alone" for a in names[1:]], *texts[6:]]
+    want = [texts[0], *[f"mine {a} alone" for a in names[1:]], *texts[16:]]
     assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate(want))
 
 
+def test_sentences_with_other_facts_stay(spark):
+    """Pairs of sentences that differ in a figure or a word, made up for this test."""
+    pairs = [
+        ("The patient was given {} mg of the drug.", "5", "500"),
+        ("The village of Brill had {} inhabitants.", "1,204 in 2001", "1,338 in 2011"),
+        ("The court found that the first defendant was {} of all charges brought by the state.", "guilty", "innocent"),
+    ]
+    texts = [frame.format(value) for frame, *values in pairs for value in values]
+    rows = [(i, text) for i, text in enumerate([*texts, *texts])]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text if i < len(texts) else "" for i, text in rows}
+
+
+def test_recurring_lines_equal_a_plain_comparison(spark):
+    """Lines without fields, compared one by one."""
+    draw = random.Random(8)
+    lines = [" ".join(draw.choices(["red", "green", "blue", "gold"], k=draw.choice([2, 3, 4]))) for _ in range(60)]
+    texts = ["\n".join(draw.choices(lines, k=4)) for _ in range(40)]
+    first = {}
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            first.setdefault(line, i)
+    stays = lambda i, line: len(line.split()) < line_templates.MIN_WORDS or first[line] == i
+    want = {i: "\n".join(line for line in text.split("\n") if stays(i, line)) for i, text in enumerate(texts)}
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(corpus).collect()} == want
+
+
 def test_rows_of_figures_recur_only_as_they_are(spark):
     long = " ".join(str(i) for i in range(20))
-    texts = ["12.5 13.8 99.1\nOslo 1 2 3\nseen on 2019-01-02", f"2019 45 7\nOslo 4 5 6\n{long}", f"12.5 13.8 99.1\nseen on 2020-03-04\n{long}0"]
+    texts = ["12.5 13.8 99.1\nOslo 1 2 3\nseen on 2019-01-02", f"2019 45 7\nOslo 4 5 6\n{long}", f"12.5 13.8 99.1\nseen on 2019-01-02\n{long}0"]
     got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.text for r in got.collect()} == {0: texts[0], 1: texts[1], 2: f"{long}0"}
 
@@ -371,3 +400,12 @@ def test_forest_tells_secrets_from_other_runs(spark, docs, empty):
     assert {(r.doc_id, r.secret) for r in found} == {(i, key) for i, _, key, _ in rows if i >= 60}
     assert secrets.find_secrets(docs, model).columns == ["doc_id", "start", "secret", "probability"]
     assert secrets.find_secrets(docs, secrets.fit_forest(labelled.where("false").selectExpr("*", "1.0 as label"))).count() == 0
+
+
+def test_files_are_read_in_many_tasks(spark, docs):
+    pages = spark.createDataFrame([(i, f"{i} {PROSE}" * 5) for i in range(200)], "page_id long, html string")
+    records = warc.read_archives(warc.write_archives(pages.repartition(4), "urn:page:"), split_bytes=2000)
+    assert records.select(F.spark_partition_id()).distinct().count() > 4 and records.count() == 200
+    shards = token_shards.write_token_shards(docs, TOKENIZER, 2)
+    several = shards.union(shards).union(shards).repartition(1)  # a short list in one partition
+    assert token_shards.read_token_shards(several).rdd.getNumPartitions() == 3
