@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ TILE_BITS = 10
 FULL_TILE = 1 << 15
 #: Full tiles that a task keeps before it passes their counts on.
 KEPT_TILES = 8
-#: Frequent pairs that are sent to all tasks, at 12 bytes each.
+#: Frequent words, and pairs at 12 bytes each, that are sent to all tasks.
+SENT_WORDS = 1_000_000
 SENT_PAIRS = 4_000_000
 
 NUMBERED = "slice long, numbers binary"
@@ -86,7 +88,7 @@ def neighbours(numbers: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _cells(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(n)], ["a", "b", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["pair", "n"])
 
 
 def count_pairs(slices: DataFrame) -> DataFrame:
@@ -117,7 +119,8 @@ def count_pairs(slices: DataFrame) -> DataFrame:
                 yield _cells(*np.unique(a[sparse] << 32 | b[sparse], return_counts=True))
         yield from counted(full)
 
-    return slices.select("numbers").mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    summed = slices.select("numbers").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return summed.select(F.shiftright("pair", 32).alias("a"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("b"), "n")
 
 
 def _ranked(frequent: DataFrame, *ties: str) -> DataFrame:
@@ -134,8 +137,26 @@ def _runs(renamed: np.ndarray) -> bytes | None:
     return np.where(paired, renamed, 0)[stays].astype(np.uint32).tobytes() if paired.any() else None
 
 
-def _words_numbered(slices: DataFrame, found: DataFrame) -> DataFrame:
-    """Put the ids of frequent words (slice, a, id) in place of the numbers of each slice."""
+def _words_numbered(slices: DataFrame, seen: DataFrame, words: DataFrame) -> DataFrame:
+    """Put the ids of frequent words (lang, word, id) in place of the numbers of each slice.
+
+    Up to SENT_WORDS of them go to all tasks; more are joined with the words
+    of each slice (slice, a, lang, word), so that a task has only those it needs.
+    """
+    if words.count() <= SENT_WORDS:
+        sent = words.select(F.concat_ws(" ", "lang", "word").alias("word"), "id").toArrow()
+        known, ids = sent.column("word").combine_chunks(), np.append(sent.column("id").to_numpy(), 0).astype(np.uint32)
+
+        def rename(batches):
+            for batch in batches:
+                out = []
+                for held, of in zip(batch.column("numbers"), batch.column("seen"), strict=True):
+                    spelled = pc.binary_join_element_wise(of.values.field("lang"), of.values.field("word"), " ")
+                    place = pc.index_in(spelled, known).fill_null(-1).to_numpy(zero_copy_only=False)
+                    out.append(_runs(np.append(np.uint32(0), ids[place])[np.frombuffer(held.as_buffer(), dtype=np.uint32)]))
+                yield pa.RecordBatch.from_arrays([batch.column("slice"), pa.array(out, pa.binary())], ["slice", "numbers"])
+
+        return materialize(slices.mapInArrow(rename, NUMBERED).where("numbers is not null"), "numbered-texts")
 
     def run(old: pa.Table, new: pa.Table) -> pa.Table:
         out = []
@@ -146,7 +167,7 @@ def _words_numbered(slices: DataFrame, found: DataFrame) -> DataFrame:
             out.append(_runs(names[numbers]))
         return pa.table([old.column("slice"), pa.array(out, pa.binary())], ["slice", "numbers"])
 
-    return _cogrouped(slices, found, run)
+    return _cogrouped(slices, seen.join(words, ["lang", "word"]).select("slice", "a", "id"), run)
 
 
 def _cogrouped(slices: DataFrame, found: DataFrame, run) -> DataFrame:
@@ -208,7 +229,7 @@ def frequent_phrases(docs: DataFrame, options: PhraseOptions = PhraseOptions())
     counted = materialize(seen.groupBy("lang", "word").agg(F.sum("n").alias("n")), "counted-words")
     frequent = F.col("n") >= options.min_count
     words = _ranked(counted.where(frequent), "lang", "word")
-    slices = _words_numbered(slices, seen.join(words.drop("n"), ["lang", "word"]).select("slice", "a", "id"))
+    slices = _words_numbered(slices, seen, words.drop("n"))
     level = words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.lit(1).alias("words"), "n")
     levels = [level]
     for length in range(2, options.max_words + 1):
