@@ -226,7 +226,7 @@ def frequent_phrases(docs: DataFrame, options: PhraseOptions = PhraseOptions())
     """All phrases (lang, phrase, words, n) that are frequent in a language, single words too, and lang with all its words."""
     slices = number_texts(docs)
     seen = slices.select("slice", F.posexplode("seen").alias("place", "of")).select("slice", (F.col("place") + 1).cast("long").alias("a"), "of.*")
-    counted = materialize(seen.groupBy("lang", "word").agg(F.sum("n").alias("n")), "counted-words")
+    counted = seen.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     frequent = F.col("n") >= options.min_count
     words = _ranked(counted.where(frequent), "lang", "word")
     slices = _words_numbered(slices, seen, words.drop("n"))
@@ -243,7 +243,7 @@ def frequent_phrases(docs: DataFrame, options: PhraseOptions = PhraseOptions())
         if length < options.max_words:
             slices = _pairs_numbered(slices, pairs)
     phrases = reduce(DataFrame.union, levels).select("lang", "phrase", "words", "n")
-    return phrases, counted.groupBy("lang").agg(F.sum("n").alias("total"))
+    return phrases, seen.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def _part(begin: str, length: str) -> F.Column:
