@@ -22,6 +22,8 @@ from dimwright.llm.words import text_bytes, text_slices
 #: Characters of labelled text learned per language, from at most so many documents.
 SAMPLE_CHARS = 60_000
 SAMPLE_DOCS = 200
+#: Characters learned of all languages together: each takes about a kilobyte of every Python worker.
+ALL_CHARS = 600_000
 #: Texts are parsed in pieces of this many characters, all pieces of a batch side by side.
 PIECE = 512
 LETTERS = 126
@@ -33,8 +35,8 @@ def language_samples(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int =
 
     Documents are taken in an order given by a hash of their id, up to
     ``docs`` of them and ``chars`` characters a language; one that would pass
-    the limit is left out unless it is the first.  Rows without text or
-    language are not used.
+    the limit is left out, but the first is cut there.  Many languages share
+    ``ALL_CHARS`` evenly.  Rows without text or language are not used.
     """
     usable = labelled.where("lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -42,11 +44,11 @@ def language_samples(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int =
     until = order.rowsBetween(Window.unboundedPreceding, 0)
     chosen = ranked.where(F.col("place") <= docs).withColumn("until", F.sum("size").over(until))
     chosen = chosen.where((F.col("until") <= chars) | (F.col("place") == 1)).select("doc_id", "place")
-    found = usable.join(F.broadcast(chosen), "doc_id").select("lang", "place", "text").collect()
+    found = usable.join(F.broadcast(chosen), "doc_id").select("lang", "place", F.substring("text", 1, chars).alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(found, key=lambda r: (r.lang, r.place)):
         samples.setdefault(row.lang, []).append(row.text)
-    return {lang: "\n".join(texts) for lang, texts in samples.items()}
+    return {lang: "\n".join(texts)[: ALL_CHARS // len(samples)] for lang, texts in samples.items()}
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
