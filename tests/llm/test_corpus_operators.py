@@ -388,6 +388,43 @@ def test_token_totals_cover_every_row(spark, scratch):
     assert {(r.source, r.lang): [r.documents, r.tokens] for r in totals} == want
 
 
+def test_rollup_keeps_tokenizers_side_by_side(spark, scratch):
+    schema = "doc_id long, source string, lang string, tokenizer string, tokens long"
+    rollup = TokenRollup(spark, f"{scratch}/two-tokenizers")
+    rollup.apply("a", spark.createDataFrame([(1, "s", "en", "old", 5), (2, "s", "en", "old", 7)], schema))
+    rollup.apply("b", spark.createDataFrame([(1, "s", "en", "new", 4), (2, "s", "en", "new", 6)], schema))
+    assert sorted(tuple(r) for r in rollup.totals().collect()) == [("s", "en", "new", 2, 10), ("s", "en", "old", 2, 12)]
+    rollup.apply("c", spark.createDataFrame([(1, "s", "en", "new", 3)], schema), spark.createDataFrame([(2,)], "doc_id long"))
+    assert sorted(tuple(r) for r in rollup.totals().collect()) == [("s", "en", "new", 1, 3), ("s", "en", "old", 1, 5)]
+
+
+def test_long_samples_and_many_languages_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(language, "ALL_CHARS", 300)
+    rows = [(i, "word " * 1000, f"l{i % 3}") for i in range(9)] + [(9, None, "l0"), (10, "text", None)]
+    samples = language.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"), chars=200)
+    assert {lang: len(text) for lang, text in samples.items()} == {"l0": 100, "l1": 100, "l2": 100}
+
+
+def test_candidates_are_whole_values_at_their_place(spark):
+    # Every key and password here is made up for the test.
+    wanted = [
+        ("password=hunter2!x and more", "hunter2!x"),
+        ('é {"api_key": "ab\'c9"}', "ab'c9"),
+        ("see token=QWxhZGRpbjpvcGVuIHNl== now", "QWxhZGRpbjpvcGVuIHNl=="),
+        ("Authorization: Bearer abc.DEF-123456789", "abc.DEF-123456789"),
+        ("ü it was id=A1B2C3D4E5F6G7H8. Then", "A1B2C3D4E5F6G7H8"),
+        ("(pwd: s3cr3t).", "s3cr3t"),
+        ("x" * 100_000 + " key='", None),
+        ("", None),
+        (None, None),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(wanted)], "doc_id long, text string")
+    found = {r.doc_id: r for r in secrets.candidates(docs).collect()}
+    assert {i: r.secret for i, r in found.items()} == {i: secret for i, (_, secret) in enumerate(wanted) if secret}
+    for i, row in found.items():
+        assert wanted[i][0].encode()[row.start :].startswith(row.secret.encode())
+
+
 def test_forest_tells_secrets_from_other_runs(spark, docs, empty):
     draw, rows = random.Random(4), []
     for i in range(120):  # keys, hashes and file names made up for this test
