@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimwright.plans import catalogue, checks, pricing, staging, stored_reports, workforce, workforce_load
+from dimwright.plans import catalogue, checks, pay, pricing, segments, staging, stored_reports, workforce, workforce_load
 from dimwright.plans.star import WAREHOUSE_TABLES, complete_rows, fact_rows
 from dimwright.plans.warehouse import open_warehouse, publish_star, warehouse_rows
 from dimwright.session import warehouse_root
@@ -142,6 +142,11 @@ def best_phone_per_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.best_phone_per_budget(fact_rows(staging_rows), bounds=complete_rows(staging_rows))
 
 
+def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging_rows = read_staging(spark, data_dir)
+    return segments.market_segments(fact_rows(staging_rows), bounds=complete_rows(staging_rows))
+
+
 # Staging reports ----------------------------------------------------------------------
 
 
@@ -356,6 +361,10 @@ def department_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.department_growth(*_workforce(spark, data_dir))
 
 
+def pay_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay.pay_inversions(*_workforce(spark, data_dir))
+
+
 def location_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.location_headcount(*_workforce(spark, data_dir))
 
