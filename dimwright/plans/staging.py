@@ -1,8 +1,7 @@
 """Reports on the raw staging feed: repeats, incomplete rows, price variants, spellings.
 
-All of them start from one aggregate over the feed with partial aggregation,
-so a row or group repeated in a third of the feed costs one row per map task
-before the shuffle.
+All of them start from one aggregate over the feed, in which a row or group
+repeated in a third of the feed costs one row per map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimwright.functions.columns import all_present, fold_text, null_count, trim_text
-from dimwright.operators.aggregates import first_per_key
+from dimwright.operators.aggregates import first_per_key, group_rows
 from dimwright.operators.joins import broadcast_if_small
 from dimwright.plans.star import distinct_staging_rows, staging_violations
 from dimwright.sources.tables import ATTRIBUTE_COLUMNS, STAGING_COLUMNS
@@ -57,9 +56,7 @@ LISTING_COLUMNS = [c for c in STAGING_COLUMNS if c != "price"]
 
 def lowest_price_listings(staging: DataFrame) -> DataFrame:
     """Listings that differ only in price collapsed to one, keeping the lowest price."""
-    return staging.groupBy(*LISTING_COLUMNS).agg(
-        F.min("price").alias("price"), F.count(F.lit(1)).alias("listings")
-    )
+    return group_rows(staging, LISTING_COLUMNS, F.min("price").alias("price"), F.count(F.lit(1)).alias("listings"))
 
 
 LOWEST_PRICE_LISTINGS_SQL = f"""SELECT {', '.join(LISTING_COLUMNS)}, MIN(price) AS price, COUNT(*) AS listings

@@ -10,10 +10,13 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from dimwright import jobs
+from dimwright.operators.aggregates import group_rows
 from dimwright.operators.keys import rank_by, with_dense_ids
 from dimwright.plans import catalogue, staging
 from dimwright.plans.star import fact_rows
 from dimwright.sources.tables import read_staging
+from tests.helpers import plan_text
 from tests.phones import feed, phone
 
 
@@ -113,3 +116,19 @@ def test_rank_within_groups_matches_brute_force(spark):
         present = [x for x in groups[g] if x is not None]
         want = len(present) + 1 if v is None else 1 + sum(1 for x in present if x > v)
         assert got[i] == want
+
+
+def test_groups_are_whole_whether_large_or_small(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, null, id % 4000) as k", "id as v")
+    got = group_rows(rows, ["k"], F.count(F.lit(1)).alias("n"), F.min("v").alias("v"))
+    want = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("v"))
+    assert collections.Counter(got.collect()) == collections.Counter(want.collect())
+    assert group_rows(rows.where("v < 0"), ["k"]).count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    "lowest_price_listings",
+])
+def test_rows_are_shuffled_before_tasks_group_them(spark, scratch, job):
+    feed(spark, [phone(price=100), phone(price=200)]).write.parquet(f"{scratch}/smartphones.parquet")
+    assert "REPARTITION_BY_COL" in plan_text(getattr(jobs, job)(spark, scratch))
