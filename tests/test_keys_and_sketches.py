@@ -130,6 +130,7 @@ def test_groups_are_whole_whether_large_or_small(spark):
     "lowest_price_listings",
     "staging_duplicates",
     "one_listing_per_model",
+    "approx_price_quantiles",
 ])
 def test_rows_are_shuffled_before_tasks_group_them(spark, scratch, job):
     feed(spark, [phone(price=100), phone(price=200)]).write.parquet(f"{scratch}/smartphones.parquet")
