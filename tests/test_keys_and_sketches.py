@@ -133,6 +133,7 @@ def test_groups_are_whole_whether_large_or_small(spark):
     "approx_price_quantiles",
     "normalized_features",
     "battery_by_os",
+    "brand_speed_bins",
 ])
 def test_rows_are_shuffled_before_tasks_group_them(spark, scratch, job):
     feed(spark, [phone(price=100), phone(price=200)]).write.parquet(f"{scratch}/smartphones.parquet")
