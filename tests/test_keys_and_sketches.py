@@ -134,6 +134,7 @@ def test_groups_are_whole_whether_large_or_small(spark):
     "normalized_features",
     "battery_by_os",
     "brand_speed_bins",
+    "brand_summary",
 ])
 def test_rows_are_shuffled_before_tasks_group_them(spark, scratch, job):
     feed(spark, [phone(price=100), phone(price=200)]).write.parquet(f"{scratch}/smartphones.parquet")
