@@ -277,6 +277,14 @@ def test_edit_distance_equals_the_textbook_table():
         assert decontaminate.fewest_edits(pattern, text) == (min(row), row.index(min(row)))
 
 
+def test_stretches_that_lack_too_many_words_are_not_compared(monkeypatch):
+    item = " ".join(f"own{i} the" for i in range(10))
+    index = decontaminate.BenchmarkIndex([1], [item])
+    assert [found[:2] for found in index.search(pa.array([item]))] == [(0, 0)]
+    monkeypatch.setattr(decontaminate, "fewest_edits", lambda *_: pytest.fail("compared"))
+    assert index.search(pa.array(["the " * 50])) == []
+
+
 def test_edited_benchmark_passages_are_found(spark, docs, empty):
     draw = random.Random(3)
     vocabulary = [f"w{i}" for i in range(400)]
