@@ -64,6 +64,12 @@ def test_fair_price_needs_another_model(spark):
     assert {r.model_name: round(r.expected_price) for r in pricing.fair_price(two).collect()} == {"A1": 500, "B2": 20000}
 
 
+def test_fair_price_reads_the_listings_once(spark, scratch):
+    feed(spark, [phone(), phone(model="B2", price=500)]).write.parquet(f"{scratch}/smartphones.parquet")
+    priced = pricing.fair_price(fact_rows(read_staging(spark, scratch)))
+    assert priced.count() == 2 and not [f for f in priced.inputFiles() if scratch in f]
+
+
 @pytest.mark.parametrize("block", [1000, 65_536])
 def test_best_phone_per_budget(spark, data_root, monkeypatch, block):
     monkeypatch.setattr(pricing, "BLOCK_PRICES", block)
