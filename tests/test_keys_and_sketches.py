@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimwright import jobs
+from dimwright.operators import aggregates
 from dimwright.operators.aggregates import group_rows
 from dimwright.operators.keys import rank_by, with_dense_ids
 from dimwright.plans import catalogue, staging
@@ -142,3 +143,12 @@ def test_groups_are_whole_whether_large_or_small(spark):
 def test_rows_are_shuffled_before_tasks_group_them(spark, scratch, job):
     feed(spark, [phone(price=100), phone(price=200)]).write.parquet(f"{scratch}/smartphones.parquet")
     assert "REPARTITION_BY_COL" in plan_text(getattr(jobs, job)(spark, scratch))
+
+
+@pytest.mark.parametrize("job", [
+    "normalized_features",
+])
+def test_more_rows_are_grouped_in_more_tasks(spark, scratch, monkeypatch, job):
+    feed(spark, [phone(price=price) for price in range(20)]).write.parquet(f"{scratch}/smartphones.parquet")
+    monkeypatch.setattr(aggregates, "PARTITION_ROWS", 1)
+    assert "20), REPARTITION_BY_NUM" in plan_text(getattr(jobs, job)(spark, scratch))
