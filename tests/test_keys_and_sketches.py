@@ -149,6 +149,7 @@ def test_rows_are_shuffled_before_tasks_group_them(spark, scratch, job):
     "normalized_features",
     "battery_by_os",
     "brand_speed_bins",
+    "brand_summary",
 ])
 def test_more_rows_are_grouped_in_more_tasks(spark, scratch, monkeypatch, job):
     feed(spark, [phone(price=price) for price in range(20)]).write.parquet(f"{scratch}/smartphones.parquet")
