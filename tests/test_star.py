@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from dimwright.plans import catalogue, checks
+from dimwright import jobs
+from dimwright.plans import catalogue, checks, star
 from dimwright.plans.star import DIMENSIONS, StagingRejected, fact_rows
 from dimwright.plans.warehouse import open_warehouse, publish_star, warehouse_rows
 from dimwright.sources.store import TableStore
@@ -191,3 +192,14 @@ def test_build_without_broadcasts_gives_the_same_star(spark, scratch, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [
+    "build_warehouse",
+])
+def test_members_are_grouped_by_their_own_columns(spark, scratch, monkeypatch, job):
+    feed(spark, [phone(), phone(model="B2", os="other")]).write.parquet(f"{scratch}/smartphones.parquet")
+    plans, number = [], star.with_dense_ids
+    monkeypatch.setattr(star, "with_dense_ids", lambda df, *a, **k: plans.append(plan_text(df)) or number(df, *a, **k))
+    getattr(jobs, job)(spark, scratch)
+    assert len(plans) == 1 and "Expand" not in plans[0]
