@@ -198,6 +198,7 @@ def test_build_without_broadcasts_gives_the_same_star(spark, scratch, sf001):
     "build_warehouse",
     "fact_smartphones",
     "fact_smartphones_null_safe",
+    "star_integrity_check",
 ])
 def test_members_are_grouped_by_their_own_columns(spark, scratch, monkeypatch, job):
     feed(spark, [phone(), phone(model="B2", os="other")]).write.parquet(f"{scratch}/smartphones.parquet")
