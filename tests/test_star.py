@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from dimwright import jobs
-from dimwright.plans import catalogue, checks, star
+from dimwright.plans import catalogue, checks, star, warehouse
 from dimwright.plans.star import DIMENSIONS, StagingRejected, fact_rows
 from dimwright.plans.warehouse import open_warehouse, publish_star, warehouse_rows
 from dimwright.sources.store import TableStore
@@ -206,3 +208,26 @@ def test_members_are_grouped_by_their_own_columns(spark, scratch, monkeypatch, j
     monkeypatch.setattr(star, "with_dense_ids", lambda df, *a, **k: plans.append(plan_text(df)) or number(df, *a, **k))
     getattr(jobs, job)(spark, scratch)
     assert len(plans) == 1 and "Expand" not in plans[0]
+
+
+@pytest.mark.parametrize("job", ["fact_smartphones"])
+def test_facts_are_shuffled_for_a_large_dimension_after_all_other_lookups(spark, scratch, monkeypatch, job):
+    feed(spark, [phone(), phone(model="B2")]).write.parquet(f"{scratch}/smartphones.parquet")
+    plans, build_fact = [], warehouse.build_fact
+
+    def noted(*args, **kwargs):
+        fact = build_fact(*args, **kwargs)
+        plans.append(plan_text(fact))
+        return fact
+
+    monkeypatch.setattr(warehouse, "build_fact", noted)
+    settings = {"spark.dimwright.broadcastRowLimit": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        getattr(jobs, job)(spark, scratch)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    joins = re.findall("(SortMerge|BroadcastHash)Join", plans[0].split("\n\n")[0])
+    assert joins[0] == "SortMerge" and joins.count("SortMerge") == 1
