@@ -163,6 +163,7 @@ def test_more_rows_are_grouped_in_more_tasks(spark, scratch, monkeypatch, job):
 @pytest.mark.parametrize("job", [
     "battery_by_os",
     "brand_speed_bins",
+    "brand_summary",
 ])
 def test_tasks_group_few_rows_however_many_partitions_a_session_has(spark, scratch, monkeypatch, job):
     feed(spark, [phone(price=price) for price in range(20)]).write.parquet(f"{scratch}/smartphones.parquet")
