@@ -210,7 +210,7 @@ def test_members_are_grouped_by_their_own_columns(spark, scratch, monkeypatch, j
     assert len(plans) == 1 and "Expand" not in plans[0]
 
 
-@pytest.mark.parametrize("job", ["fact_smartphones", "fact_smartphones_null_safe", "star_integrity_check"])
+@pytest.mark.parametrize("job", ["fact_smartphones", "fact_smartphones_null_safe", "star_integrity_check", "star_rows"])
 def test_facts_are_shuffled_for_a_large_dimension_after_all_other_lookups(spark, scratch, monkeypatch, job):
     feed(spark, [phone(), phone(model="B2")]).write.parquet(f"{scratch}/smartphones.parquet")
     plans, build_fact = [], warehouse.build_fact
