@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dimwright.operators import joins
+from dimwright.plans import warehouse
 from dimwright.plans.star import DIMENSION_TABLES, StagingRejected
 from dimwright.plans.warehouse import WAREHOUSE_TABLES, build_warehouse, open_warehouse, refresh_warehouse, warehouse_rows
 from dimwright.sources.store import TableStore
@@ -53,3 +54,11 @@ def test_few_but_long_rows_are_not_broadcast(spark, monkeypatch):
     assert hinted()
     monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 1000)
     assert not hinted()
+
+
+def test_a_refresh_looks_up_the_largest_dimension_last_too(spark, scratch, monkeypatch):
+    store, sizes, build_fact = TableStore(spark, f"{scratch}/mart"), [], warehouse.build_fact
+    monkeypatch.setattr(warehouse, "build_fact", lambda *a, **k: sizes.append(k.get("sizes")) or build_fact(*a, **k))
+    build_warehouse(feed(spark, [phone()]), store)
+    refresh_warehouse(feed(spark, [phone(), phone(model="A2")]), store)
+    assert sizes[-1] == {t: 2 if t == "dim_model" else 1 for t in DIMENSION_TABLES}
