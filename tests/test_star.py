@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimwright import jobs
+from dimwright.operators import aggregates
 from dimwright.plans import catalogue, checks, star, warehouse
 from dimwright.plans.star import DIMENSIONS, StagingRejected, fact_rows
 from dimwright.plans.warehouse import open_warehouse, publish_star, warehouse_rows
@@ -231,3 +232,29 @@ def test_facts_are_shuffled_for_a_large_dimension_after_all_other_lookups(spark,
             spark.conf.unset(name)
     joins = re.findall("(SortMerge|BroadcastHash)Join", plans[0].split("\n\n")[0])
     assert joins[0] == "SortMerge" and joins.count("SortMerge") == 1
+
+
+@pytest.mark.parametrize("job", ["fact_smartphones_null_safe", "star_integrity_check"])
+def test_more_facts_are_looked_up_in_more_tasks(spark, scratch, monkeypatch, job):
+    rows = [phone(model=f"m{price}", price=price) for price in range(20)] + [phone(model=None)]
+    feed(spark, rows).write.parquet(f"{scratch}/smartphones.parquet")
+    plans, build_fact = [], warehouse.build_fact
+
+    def noted(*args, **kwargs):
+        fact = build_fact(*args, **kwargs)
+        plans.append(plan_text(fact, "simple"))
+        return fact
+
+    monkeypatch.setattr(warehouse, "build_fact", noted)
+    monkeypatch.setattr(aggregates, "PARTITION_ROWS", 1)
+    settings = {"spark.dimwright.broadcastRowLimit": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        result = getattr(jobs, job)(spark, scratch)
+        assert result.count() == (21 if job == "fact_smartphones_null_safe" else 0)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    dealt = re.findall(r"hashpartitioning\((.*), (\d+)\), (\w+)", plans[0])
+    assert [(n, why) for keys, n, why in dealt if "_dw_part" not in keys] == [("21", "REPARTITION_BY_NUM")] * 2
