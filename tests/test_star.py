@@ -258,3 +258,9 @@ def test_more_facts_are_looked_up_in_more_tasks(spark, scratch, monkeypatch, job
             spark.conf.unset(name)
     dealt = re.findall(r"hashpartitioning\((.*), (\d+)\), (\w+)", plans[0])
     assert [(n, why) for keys, n, why in dealt if "_dw_part" not in keys] == [("21", "REPARTITION_BY_NUM")] * 2
+
+
+def test_keys_are_checked_in_parts(spark, scratch):
+    result, _ = build(spark, scratch, [phone(), phone(model="B2")])
+    per_key = checks._key_violations(result.tables["fact_smartphones"], "smartphone_id")
+    assert "REPARTITION_BY_COL" in plan_text(per_key)
