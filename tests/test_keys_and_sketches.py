@@ -177,3 +177,12 @@ def test_tasks_group_few_rows_however_many_partitions_a_session_has(spark, scrat
         assert "20), REPARTITION_BY_NUM" in plan_text(getattr(jobs, job)(spark, scratch))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.mark.parametrize("job", [
+    "brand_summary",
+])
+def test_tasks_deal_many_rows_without_holding_them(spark, scratch, monkeypatch, job):
+    feed(spark, [phone(price=price) for price in range(300)]).write.parquet(f"{scratch}/smartphones.parquet")
+    monkeypatch.setattr(aggregates, "PARTITION_ROWS", 1)
+    assert "200), REPARTITION_BY_NUM" in plan_text(getattr(jobs, job)(spark, scratch))
