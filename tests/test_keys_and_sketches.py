@@ -181,6 +181,7 @@ def test_tasks_group_few_rows_however_many_partitions_a_session_has(spark, scrat
 
 @pytest.mark.parametrize("job", [
     "brand_summary",
+    "brand_speed_bins",
 ])
 def test_tasks_deal_many_rows_without_holding_them(spark, scratch, monkeypatch, job):
     feed(spark, [phone(price=price) for price in range(300)]).write.parquet(f"{scratch}/smartphones.parquet")
